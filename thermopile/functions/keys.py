@@ -15,9 +15,10 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _nfc_lower(names: pd.Series) -> pd.Series:
     return names.str.strip().str.normalize("NFC").str.lower()
 
