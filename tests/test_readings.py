@@ -24,6 +24,8 @@ CASES = [
     (R.per_chunk_city_coverage, R.PER_CHUNK_CITY_COVERAGE_SQL),
     (R.city_temperature_histogram, R.CITY_TEMPERATURE_HISTOGRAM_SQL),
     (R.top_readings_per_city, R.TOP_READINGS_PER_CITY_SQL),
+    (R.city_temperature_summary_sql, R.CITY_TEMPERATURE_SUMMARY_SQL),
+    (R.partition_partial_summaries, R.CITY_SUMMARY_WITH_COUNT_SQL),
 ]
 
 
@@ -72,3 +74,9 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
     plan = R.city_row_counts(spark, data_dir)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<city:string>" in plan
     assert F is not None
+
+
+def test_sql_and_dataframe_forms_plan_the_same(spark, data_dir):
+    a = R.city_temperature_summary(spark, data_dir)
+    b = R.city_temperature_summary_sql(spark, data_dir)
+    assert a._jdf.queryExecution().optimizedPlan().sameResult(b._jdf.queryExecution().optimizedPlan())

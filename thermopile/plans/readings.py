@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermopile.operators import summary
+from thermopile.operators.apply import partition_partials
 from thermopile.sources.tables import read_table
 
 # Reference SQL (DuckDB dialect) stating what each job returns; tests run it
@@ -169,3 +170,36 @@ def city_temperature_histogram(spark: SparkSession, data_dir: str, width: float
 def top_readings_per_city(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """The three highest distinct temperatures of each city and their counts."""
     return summary.top_values_per_key(observations(spark, data_dir), k=k)
+
+
+# The flagship as Spark SQL text over a registered view.
+CITY_SUMMARY_SPARK_SQL = """
+SELECT city,
+       max(nanvl(temp, CAST(NULL AS DOUBLE))) AS high,
+       min(nanvl(temp, CAST(NULL AS DOUBLE))) AS low,
+       avg(nanvl(temp, CAST(NULL AS DOUBLE))) AS avg
+FROM {view} GROUP BY city
+"""
+
+
+def city_temperature_summary_sql(spark: SparkSession, data_dir: str,
+                                 view: str = "observations") -> DataFrame:
+    """The flagship summary written in Spark SQL over a temporary view of the readings.
+
+    It plans to the same aggregate as the DataFrame form.
+    """
+    observations(spark, data_dir).createOrReplaceTempView(view)
+    return spark.sql(CITY_SUMMARY_SPARK_SQL.format(view=view))
+
+
+def partition_partial_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """City summary with counts from per-partition Arrow partials merged by city.
+
+    Each task summarizes its own rows with Arrow compute (a user function per
+    partition); the partials are then merged like stored partial summaries.
+    """
+    parts = partition_partials(observations(spark, data_dir))
+    return parts.groupBy("city").agg(
+        F.max("high").alias("high"), F.min("low").alias("low"),
+        F.try_divide(F.sum("total"), F.sum("n_valid")).alias("avg"),
+        F.sum("n").alias("n"), F.sum("n_valid").alias("n_valid"))
