@@ -34,6 +34,10 @@ def parse_decimal(c: str | Column) -> Column:
     return F.when(is_decimal_text(c), normalized.try_cast("double"))
 
 
+# Characters removed from both ends of a text field.
+SPACE_CHARS = " \t\r\n"
+
+
 def strip_spaces(c: str | Column) -> Column:
-    """Remove leading and trailing spaces, tabs and carriage returns."""
-    return F.regexp_replace(col_of(c), r"^[ \t\r\n]+|[ \t\r\n]+$", "")
+    """Remove leading and trailing spaces, tabs, carriage returns and newlines."""
+    return F.btrim(col_of(c), F.lit(SPACE_CHARS))

@@ -18,8 +18,12 @@ def first_positions(df: DataFrame, limit: int, group: str = "file_name",
                     order: str = "line_no") -> DataFrame:
     """Rows whose 1-based position in (group, order) order is at most ``limit``.
 
-    Adds ``pos`` (bigint). ``order`` must be unique within ``group``.
+    Adds ``pos`` (bigint). ``order`` must be unique within ``group``; rows
+    with a null ``group`` have no position. The per-group counts and the
+    numbered rows read the same filtered input, so Spark computes it once and
+    reuses its exchange.
     """
+    df = df.where(F.col(group).isNotNull())
     per_group = df.groupBy(group).agg(F.count(F.lit(1)).alias("_rows"))
     running = Window.orderBy(F.col(group)).rowsBetween(Window.unboundedPreceding, -1)
     starts = (per_group
@@ -27,10 +31,9 @@ def first_positions(df: DataFrame, limit: int, group: str = "file_name",
               .where(F.col("_start") < limit)
               .select(group, "_start"))
     within = Window.partitionBy(group).orderBy(F.col(order))
-    numbered = (df.join(starts, group, "left_semi")
-                .withColumn("_rn", F.row_number().over(within))
-                .where(F.col("_rn") <= limit))
-    return (numbered.join(starts, group)
+    return (df.join(starts, group)
+            .withColumn("_rn", F.row_number().over(within))
+            .where(F.col("_rn") <= limit)
             .withColumn("pos", (F.col("_start") + F.col("_rn")).cast("bigint"))
             .where(F.col("pos") <= limit)
             .drop("_start", "_rn"))

@@ -86,16 +86,24 @@ def spread_stats(df: DataFrame, keys: Sequence[str] = ("city",), value: str = "t
 def quartile_summary(df: DataFrame, keys: Sequence[str] = ("city",), value: str = "temp") -> DataFrame:
     """Minimum, exact quartiles (linear interpolation), mean, maximum and count.
 
-    ``percentile`` keeps a map of distinct values to counts per group and
-    merges it across tasks, so memory follows the number of distinct values in
-    a group, which is small for readings with one decimal.
+    Readings are first counted per (key, value) in a hash aggregate with a
+    partial aggregate in every scan task, so a group holding a large share of
+    all rows reaches the exchange as one row per distinct value. The
+    quartiles are then ``percentile`` weighted by those counts, whose state
+    per group is a map of distinct values, small for readings with one
+    decimal.
     """
     v = _clean(value)
-    return (df.groupBy(*keys)
-            .agg(F.min(v).alias("low"),
-                 F.percentile(v, [0.25, 0.5, 0.75]).alias("_q"),
-                 F.avg(v).alias("avg"), F.max(v).alias("high"),
-                 F.count(v).alias("n_valid"))
+    counted = (df.groupBy(*keys, v.alias("_v"))
+               .agg(F.count(F.lit(1)).alias("_w")))
+    valid_w = F.when(F.col("_v").isNotNull(), F.col("_w"))
+    n_valid = F.sum(valid_w)
+    return (counted.groupBy(*keys)
+            .agg(F.min("_v").alias("low"),
+                 F.percentile(F.col("_v"), [0.25, 0.5, 0.75], valid_w).alias("_q"),
+                 F.try_divide(F.sum(F.col("_v") * F.col("_w")), n_valid).alias("avg"),
+                 F.max("_v").alias("high"),
+                 F.coalesce(n_valid, F.lit(0)).alias("n_valid"))
             .select(*keys, "low", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
                     "avg", F.col("_q")[2].alias("q3"), "high", "n_valid"))
 

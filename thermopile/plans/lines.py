@@ -127,11 +127,12 @@ def chunk_file_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Copies are counted per (file, line) first, so the second aggregation per
     file sees one small row per line and a huge file does not overload a task.
+    Redelivered copies are identical rows, so the count is keyed on the whole
+    row: a hash aggregate, where keeping one text value per key would sort.
     """
     raw = measurement_lines(spark, data_dir)
-    per_line = (raw.groupBy("file_name", "line_no")
-                .agg(F.any_value("line").alias("line"), F.any_value("file_time").alias("file_time"),
-                     F.count(F.lit(1)).alias("copies")))
+    per_line = (raw.groupBy("file_name", "line_no", "line", "file_time")
+                .agg(F.count(F.lit(1)).alias("copies")))
     fields = L.line_fields("line")
     status = fields["status"]
     valid = status == L.VALID

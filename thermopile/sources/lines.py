@@ -53,8 +53,14 @@ def line_fields(line: str | Column = "line") -> dict[str, Column]:
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per (file_name, line_no); redelivered copies are identical."""
-    return lines.dropDuplicates(["file_name", "line_no"])
+    """One row per (file_name, line_no).
+
+    Redelivered copies are identical rows, so removing duplicate rows keeps
+    one per (file_name, line_no). It runs as a hash aggregate keyed on the
+    whole row, with a partial aggregate in each scan task; keeping one text
+    value per key instead would need a sort-based aggregate.
+    """
+    return lines.select("file_name", "line_no", "line", "file_time").distinct()
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
