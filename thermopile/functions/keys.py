@@ -18,13 +18,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 
-@F.pandas_udf(StringType())
-def _nfc_lower(names: pd.Series) -> pd.Series:
-    return names.str.strip().str.normalize("NFC").str.lower()
+def _nfc_lower_batch(names: pd.Series) -> pd.Series:
+    keys = names.str.strip().str.normalize("NFC").str.lower()
+    return keys.where(keys != "", None)
+
+
+# Marked nondeterministic only so that the optimizer keeps it where it is
+# written: a filter on the key (such as the not-null filter a join infers)
+# would otherwise be pushed below the per-spelling aggregate and evaluate the
+# Python function on every reading instead of on each distinct spelling.
+_nfc_lower = F.pandas_udf(_nfc_lower_batch, StringType()).asNondeterministic()
 
 
 def city_key(c: str | Column) -> Column:
     """The normalized key of a city name; null for null or blank names."""
     c = F.col(c) if isinstance(c, str) else c
-    key = _nfc_lower(c)
-    return F.when(key == "", F.lit(None)).otherwise(key)
+    return _nfc_lower(c)
