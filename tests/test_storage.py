@@ -74,6 +74,15 @@ def test_write_measurement_chunks(spark, data_dir, scratch_dir):
                 assert sum(1 for _ in f) <= 1000
 
 
+def test_inferred_read_of_chunk_files(spark, data_dir, scratch_dir):
+    path = os.path.join(scratch_dir, "inferred-" + os.path.basename(data_dir))
+    declared = P.write_measurement_chunks(spark, data_dir, chunk_size=1000, path=path)
+    inferred = text_files.read_delimited_inferred(spark, path)
+    assert dict(inferred.dtypes) == {"city": "string", "temp": "double"}
+    assert (Counter(_key(tuple(r)) for r in inferred.collect())
+            == Counter(_key(tuple(r)) for r in declared.collect()))
+
+
 def test_temp_text_is_plain_decimal(spark):
     df = spark.createDataFrame([(0.0001,), (12.0,), (-3.5,), (None,), (float("nan"),), (12345678.9,)],
                                "temp DOUBLE")

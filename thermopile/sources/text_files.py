@@ -81,3 +81,17 @@ def read_chunk_files(spark: SparkSession, path: str) -> DataFrame:
     return (raw.select(fields["status"].alias("_s"), fields["city"].alias("city"),
                        fields["temp"].alias("temp"))
             .where(F.col("_s") == VALID).drop("_s"))
+
+
+def read_delimited_inferred(spark: SparkSession, path: str, names: tuple[str, ...] = ("city", "temp"),
+                            sep: str = ";") -> DataFrame:
+    """Read headerless delimited files with given column names and inferred types.
+
+    Type inference costs one extra pass over the files before the read
+    itself; when the types are known, :func:`read_chunk_files` (declared
+    parsing rules) avoids it. ``NA`` and empty fields read as null.
+    """
+    df = (spark.read.option("sep", sep).option("header", "false").option("inferSchema", "true")
+          .option("nullValue", "NA").option("ignoreLeadingWhiteSpace", "true")
+          .option("ignoreTrailingWhiteSpace", "true").option("encoding", "UTF-8").csv(path))
+    return df.toDF(*names)
