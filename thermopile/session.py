@@ -10,7 +10,11 @@ from pyspark.sql import SparkSession
 # Settings that suit these jobs at any size: adaptive execution re-plans
 # shuffles from runtime sizes, coalesces small partitions, splits skewed join
 # partitions and turns joins with a small measured side into broadcasts.
+# Stream state (seen lines, running aggregates) is kept in RocksDB, on local
+# disk and in the checkpoint folder, so it is not bounded by executor memory.
 DEFAULT_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
