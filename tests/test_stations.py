@@ -35,3 +35,26 @@ def test_city_key_folds_case_space_and_unicode_form(spark):
     df = spark.createDataFrame(names, "city STRING")
     keys = [r.k for r in df.select(city_key(F.col("city")).alias("k")).collect()]
     assert keys == ["zürich", "zürich", "zürich", None, None, "oslo"]
+
+
+def _subtree(lines: list[str], i: int) -> list[str]:
+    depth = len(lines[i]) - len(lines[i].lstrip(" :+-"))
+    out = []
+    for line in lines[i + 1:]:
+        if len(line) - len(line.lstrip(" :+-")) <= depth:
+            break
+        out.append(line)
+    return out
+
+
+@pytest.mark.parametrize("job", [P.country_temperature_summary, P.normalized_city_summary,
+                                 P.observed_vs_station_normal],
+                         ids=["country", "normalized", "observed"])
+def test_city_key_runs_on_aggregated_spellings(spark, data_dir, job):
+    plan = job(spark, data_dir)._jdf.queryExecution().executedPlan().toString().splitlines()
+    udf_nodes = [i for i, line in enumerate(plan) if "ArrowEvalPython" in line]
+    assert udf_nodes
+    for i in udf_nodes:
+        below = [line for line in _subtree(plan, i) if "HashAggregate" in line or "FileScan" in line]
+        if any("observations" in line for line in below):
+            assert "HashAggregate" in below[0], "\n".join(plan)
