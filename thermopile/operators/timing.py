@@ -9,7 +9,7 @@ values (Spark's ``median`` interpolates linearly, which is the same).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermopile.functions.text import remove_first
@@ -24,8 +24,12 @@ CALL_SUFFIX = ", rows))"
 
 
 def distinct_runs(log: DataFrame) -> DataFrame:
-    """One row per run_id (repeats of a run are identical)."""
-    return log.dropDuplicates(["run_id"])
+    """One row per run_id.
+
+    Repeats of a run are identical rows, so removing duplicate rows keeps one
+    per run_id, as a hash aggregate on the whole row.
+    """
+    return log.distinct()
 
 
 def seconds() -> Column:
@@ -78,22 +82,30 @@ def crossover_points(medians: DataFrame, methods: list[str]) -> DataFrame:
     ``medians`` has (method, rows, seconds). Sizes count where both methods
     have a median; the answer is the smallest such size where the challenger
     is faster there and at every larger size, else null.
+
+    The pairs come from the given method list: each median row is expanded to
+    the other methods and joined to their medians on (method, size), an
+    equi-join, so at most ``len(methods) - 1`` partners meet per row.
     """
+    listed = F.array(*[F.lit(x) for x in methods])
+
+    def others(of: Column) -> Column:
+        return F.filter(listed, lambda x: x != of)
+
     m = medians.where(F.col("method").isin(methods) & F.col("seconds").isNotNull())
-    b = m.select(F.col("method").alias("baseline"), "rows", F.col("seconds").alias("b_s"))
+    b = m.select(F.col("method").alias("baseline"), F.explode(others(F.col("method"))).alias("challenger"),
+                 "rows", F.col("seconds").alias("b_s"))
     c = m.select(F.col("method").alias("challenger"), "rows", F.col("seconds").alias("c_s"))
-    pairs = (b.join(c, "rows").where(F.col("baseline") != F.col("challenger"))
+    pairs = (b.join(c, ["challenger", "rows"])
              .withColumn("faster", F.col("c_s") < F.col("b_s")))
-    last_slow = (pairs.groupBy("baseline", "challenger")
-                 .agg(F.max(F.when(~F.col("faster"), F.col("rows"))).alias("_last_slow")))
-    crossing = (pairs.join(last_slow, ["baseline", "challenger"])
+    pair = Window.partitionBy("baseline", "challenger")
+    last_slow = F.max(F.when(~F.col("faster"), F.col("rows"))).over(pair)
+    crossing = (pairs.withColumn("_last_slow", last_slow)
                 .where(F.col("faster") & (F.col("_last_slow").isNull()
                                           | (F.col("rows") > F.col("_last_slow"))))
                 .groupBy("baseline", "challenger")
                 .agg(F.min("rows").alias("crossover_rows")))
-    spark = medians.sparkSession
-    names = spark.createDataFrame([(x,) for x in methods], "method STRING")
-    all_pairs = (names.select(F.col("method").alias("baseline"))
-                 .join(names.select(F.col("method").alias("challenger")),
-                       F.col("baseline") != F.col("challenger")))
+    all_pairs = (medians.sparkSession.range(1)
+                 .select(F.explode(listed).alias("baseline"))
+                 .select("baseline", F.explode(others(F.col("baseline"))).alias("challenger")))
     return all_pairs.join(crossing, ["baseline", "challenger"], "left")
