@@ -45,7 +45,12 @@ def _tolerant_unmatched(a: DataFrame, b: DataFrame, rel: float) -> int:
         lb = lb.withColumn("_bucket_b", F.explode(F.array_distinct(F.array(
             *[F.floor(F.col(f"b_{first}") / F.lit(width)) + F.lit(d) for d in (-1, 0, 1)]))))
         cond.append(F.col("_bucket").eqNullSafe(F.col("_bucket_b")))
-    joined = la.join(lb, cond) if cond else la.join(lb, F.lit(True))
+    total_a = ca.agg(F.sum("_n")).collect()[0][0] or 0
+    total_b = cb.agg(F.sum("_n")).collect()[0][0] or 0
+    if not cond:
+        # Tables without columns: every row pairs with any row of the other side.
+        return int(abs(total_a - total_b))
+    joined = la.join(lb, cond)
     for c in numeric:
         x, y = F.col(f"a_{c}"), F.col(f"b_{c}")
         ok = (x.isNull() & y.isNull()) | (
@@ -53,8 +58,7 @@ def _tolerant_unmatched(a: DataFrame, b: DataFrame, rel: float) -> int:
             & ((x == y) | (F.abs(x - y) <= F.lit(rel) * F.greatest(F.abs(x), F.abs(y)))))
         joined = joined.where(ok)
     matched = joined.agg(F.sum(F.least("_na", "_nb"))).collect()[0][0] or 0
-    total = (ca.agg(F.sum("_n")).collect()[0][0] or 0) + (cb.agg(F.sum("_n")).collect()[0][0] or 0)
-    return int(total - 2 * matched)
+    return int(total_a + total_b - 2 * matched)
 
 
 def compare_modes(a: DataFrame, b: DataFrame, rel: float = TOLERANCE) -> list[tuple[str, bool, int]]:
