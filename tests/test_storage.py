@@ -109,3 +109,16 @@ def test_bucketed_layout_keeps_rows_and_avoids_exchange(spark, data_dir):
     plan = table.groupBy("city").count()._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     assert duckdb_rows is not None
+
+
+def test_tolerant_pairing_never_pairs_a_row_twice(spark):
+    # One row of A lies within tolerance of two distinct rows of B; it can pair only once.
+    a = spark.createDataFrame([("x", 1.0)], "k STRING, v DOUBLE")
+    b = spark.createDataFrame([("x", 1.0), ("x", 1.0 + 1e-12)], "k STRING, v DOUBLE")
+    got = {m: (ok, n) for m, ok, n in compare_modes(a, b)}
+    assert got["equal"] == (False, 1)
+    assert got["equivalent"] == (False, 1)
+    # Three copies in A against two near-equal rows in B: two pairs, one row left.
+    a3 = spark.createDataFrame([("x", 1.0)] * 3, "k STRING, v DOUBLE")
+    got = {m: (ok, n) for m, ok, n in compare_modes(a3, b)}
+    assert got["equal"] == (False, 1)

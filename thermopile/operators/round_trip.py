@@ -28,7 +28,10 @@ def _tolerant_unmatched(a: DataFrame, b: DataFrame, rel: float) -> int:
     partners must agree exactly on text columns and fall in the same or a
     neighbouring bucket of the first numeric column (bucket width far above
     the tolerance), then pass the tolerance test on every numeric column.
-    Each pair of distinct rows matches as many rows as the smaller side holds.
+    Each pair of distinct rows matches as many rows as the smaller side holds,
+    and no distinct row pairs more often than it occurs. The count is exact
+    when every distinct row has at most one partner on at least one side (as
+    in a text round trip, where a value reads back as itself).
     """
     numeric = [f.name for f in a.schema.fields
                if f.dataType.typeName() in ("double", "float", "integer", "long", "short", "decimal")]
@@ -57,7 +60,16 @@ def _tolerant_unmatched(a: DataFrame, b: DataFrame, rel: float) -> int:
             x.isNotNull() & y.isNotNull()
             & ((x == y) | (F.abs(x - y) <= F.lit(rel) * F.greatest(F.abs(x), F.abs(y)))))
         joined = joined.where(ok)
-    matched = joined.agg(F.sum(F.least("_na", "_nb"))).collect()[0][0] or 0
+    pair = F.least("_na", "_nb")
+    a_cols = [f"a_{c}" for c in a.columns]
+    b_cols = [f"b_{c}" for c in a.columns]
+    # No row can pair more often than it occurs: cap each distinct row's
+    # pairings at its multiplicity, on either side, and take the smaller total.
+    from_a = (joined.groupBy(*a_cols, "_na").agg(F.sum(pair).alias("_s"))
+              .agg(F.sum(F.least("_s", "_na"))).collect()[0][0] or 0)
+    from_b = (joined.groupBy(*b_cols, "_nb").agg(F.sum(pair).alias("_s"))
+              .agg(F.sum(F.least("_s", "_nb"))).collect()[0][0] or 0)
+    matched = min(from_a, from_b)
     return int(total_a + total_b - 2 * matched)
 
 
