@@ -11,7 +11,7 @@ either side left without a partner. Nulls equal nulls.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TOLERANCE = 1.5e-8
@@ -48,10 +48,10 @@ def _tolerant_unmatched(a: DataFrame, b: DataFrame, rel: float) -> int:
         lb = lb.withColumn("_bucket_b", F.explode(F.array_distinct(F.array(
             *[F.floor(F.col(f"b_{first}") / F.lit(width)) + F.lit(d) for d in (-1, 0, 1)]))))
         cond.append(F.col("_bucket").eqNullSafe(F.col("_bucket_b")))
-    total_a = ca.agg(F.sum("_n")).collect()[0][0] or 0
-    total_b = cb.agg(F.sum("_n")).collect()[0][0] or 0
     if not cond:
         # Tables without columns: every row pairs with any row of the other side.
+        total_a = ca.agg(F.sum("_n")).collect()[0][0] or 0
+        total_b = cb.agg(F.sum("_n")).collect()[0][0] or 0
         return int(abs(total_a - total_b))
     joined = la.join(lb, cond)
     for c in numeric:
@@ -63,14 +63,25 @@ def _tolerant_unmatched(a: DataFrame, b: DataFrame, rel: float) -> int:
     pair = F.least("_na", "_nb")
     a_cols = [f"a_{c}" for c in a.columns]
     b_cols = [f"b_{c}" for c in a.columns]
+    zero = F.lit(0).cast("bigint")
+
+    def parts(pa: Column, pb: Column, ta: Column, tb: Column) -> list[Column]:
+        return [pa.alias("_pa"), pb.alias("_pb"), ta.alias("_ta"), tb.alias("_tb")]
+
     # No row can pair more often than it occurs: cap each distinct row's
-    # pairings at its multiplicity, on either side, and take the smaller total.
+    # pairings at its multiplicity, on either side, and take the smaller
+    # total. Totals and both capped sums come from one aggregate.
     from_a = (joined.groupBy(*a_cols, "_na").agg(F.sum(pair).alias("_s"))
-              .agg(F.sum(F.least("_s", "_na"))).collect()[0][0] or 0)
+              .select(*parts(F.least("_s", "_na"), zero, zero, zero)))
     from_b = (joined.groupBy(*b_cols, "_nb").agg(F.sum(pair).alias("_s"))
-              .agg(F.sum(F.least("_s", "_nb"))).collect()[0][0] or 0)
-    matched = min(from_a, from_b)
-    return int(total_a + total_b - 2 * matched)
+              .select(*parts(zero, F.least("_s", "_nb"), zero, zero)))
+    rows_a = ca.select(*parts(zero, zero, F.col("_n"), zero))
+    rows_b = cb.select(*parts(zero, zero, zero, F.col("_n")))
+    sums = (from_a.unionByName(from_b).unionByName(rows_a).unionByName(rows_b)
+            .agg(*[F.coalesce(F.sum(c), zero) for c in ("_pa", "_pb", "_ta", "_tb")])
+            .collect()[0])
+    matched = min(sums[0], sums[1])
+    return int(sums[2] + sums[3] - 2 * matched)
 
 
 def compare_modes(a: DataFrame, b: DataFrame, rel: float = TOLERANCE) -> list[tuple[str, bool, int]]:
