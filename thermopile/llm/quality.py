@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from thermopile.llm.words import (Block, find_words, mix, prefix_hashes, repeated, span_hashes,
                                   text_blocks, window_hashes)
@@ -21,8 +20,8 @@ LINE_LIMIT = 0.20
 MIN_WORDS = 50
 SYMBOLS = b"#*$%&|<>"
 
-MEASURES = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-            "dup_line_chars long, " + ", ".join(f"run_chars_{n} long" for n in RUN_LIMITS))
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "dup_line_chars",
+            *(f"run_chars_{n}" for n in RUN_LIMITS))
 
 
 def _covered(first: np.ndarray, n: int, count: int) -> np.ndarray:
@@ -76,46 +75,34 @@ def _measure(block: Block) -> dict[str, np.ndarray]:
     return out
 
 
-def measure_repetition(docs: DataFrame) -> DataFrame:
-    """Add counts of words, symbols and repetition to every row of ``docs``.
-
-    ``docs`` needs ``text``; null counts as a text without words, for which
-    every measure is 0. Other columns pass unchanged; a column with the name
-    of a measure is replaced.
-    """
-    measures = [x.split()[0] for x in MEASURES.split(", ")]
-    kept = docs.drop(*measures)
-    at = kept.columns.index("text")
-
-    def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parts = [_measure(block) for block in text_blocks(batch.column(at))]
-            found = [pa.array(np.concatenate([p[m] for p in parts]) if parts else [], pa.int64())
-                     for m in measures]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *found], [*batch.schema.names, *measures])
-
-    schema = kept.schema
-    for name in measures:
-        schema = schema.add(name, "long")
-    return kept.mapInArrow(measured, schema)
+@F.arrow_udf(StructType([StructField(name, LongType()) for name in MEASURES]))
+def repetition(text: pa.Array) -> pa.Array:
+    """Counts of words, symbols and repetition in each text; all 0 for null."""
+    parts = [_measure(block) for block in text_blocks(text)]
+    return pa.StructArray.from_arrays(
+        [pa.array(np.concatenate([p[name] for p in parts]) if parts else [], pa.int64()) for name in MEASURES], MEASURES)
 
 
 def judge_quality(docs: DataFrame) -> DataFrame:
-    """``measure_repetition`` plus ``base_failed`` and the verdict ``kept``.
-
-    A text fails the base rule with fewer than 50 words or with over half of
-    its words in three-word runs found twice or more. It is also rejected when
-    too many of its characters lie in longer repeated runs or repeated lines.
-    Empty and null texts fail the base rule.
+    """Measure every text of ``docs`` and decide whether it is worth training on.
+
+    ``docs`` needs ``text``. Adds one struct column ``quality`` with the
+    measures, ``base_failed`` and the verdict ``kept``; a column of that name
+    is replaced. A text fails the base rule with fewer than 50 words or with
+    over half of its words in three-word runs found twice or more. It is also
+    rejected when too many of its characters lie in longer repeated runs or
+    repeated lines. Empty and null texts fail the base rule.
     """
-    measured = measure_repetition(docs.drop("base_failed", "kept"))
-    base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    repetitive = F.col("dup_line_chars") > LINE_LIMIT * F.col("word_chars")
+    found = F.col("_found")
+    base_failed = (found["n_words"] < MIN_WORDS) | (100 * found["n_repeat_words"] > 50 * found["n_words"])
+    repetitive = found["dup_line_chars"] > LINE_LIMIT * found["word_chars"]
     for n, limit in RUN_LIMITS.items():
-        repetitive = repetitive | (F.col(f"run_chars_{n}") > limit * F.col("word_chars"))
-    return measured.withColumn("base_failed", base_failed).withColumn("kept", ~base_failed & ~repetitive)
+        repetitive = repetitive | (found[f"run_chars_{n}"] > limit * found["word_chars"])
+    judged = found.withField("base_failed", base_failed).withField("kept", ~base_failed & ~repetitive)
+    return docs.withColumn("_found", repetition("text")).withColumn("quality", judged).drop("_found")
 
 
 def keep_good_texts(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that ``judge_quality`` keeps, with their own columns."""
-    return judge_quality(docs).where("kept").select(*docs.columns)
+    """The rows of ``docs`` that ``judge_quality`` keeps, unchanged."""
+    rows = docs.select("text", F.struct(*docs.columns).alias("row"))
+    return judge_quality(rows).where("quality.kept").select("row.*")

@@ -127,3 +127,11 @@ def repeated(keys: np.ndarray) -> np.ndarray:
     twice = np.unique(twice)
     at = np.minimum(np.searchsorted(twice, keys), len(twice) - 1)
     return twice[at] == keys
+
+
+def count_words(column: pa.Array) -> np.ndarray:
+    """The number of words in each text; null has none."""
+    counts = [np.zeros(0, np.int64)]
+    for block in text_blocks(column):
+        counts.append(np.bincount(find_words(block).text, minlength=len(block)))
+    return np.concatenate(counts)

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from thermopile.session import new_work_path
 
-# monotonically_increasing_id() holds the partition above this many low bits.
-ROW_BITS = 33
-
 
 class Workspace:
     """Tables that one run of a job stores below the shared checkpoint folder.
@@ -44,36 +47,40 @@ class Workspace:
         target.getFileSystem(conf).delete(target, True)
 
 
-def lay_out(work: Workspace, df: DataFrame, *order: Column) -> DataFrame:
-    """Store ``df`` range-sorted by ``order`` with its global ``position``.
-
-    Positions run gapless from 0. Rows are sorted in range partitions; only
-    one count for each partition is summed up centrally. ``order`` should end
-    in a unique key if reruns must agree. Adds ``part``, the range partition.
-    """
-    laid = work.store(
-        df.repartitionByRange(*order).sortWithinPartitions(*order)
-        .withColumn("_row", F.monotonically_increasing_id())
-        .withColumn("part", F.shiftright("_row", ROW_BITS)))
-    starts = laid.groupBy("part").agg(F.count("*").alias("_rows"))
-    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = starts.select("part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"))
-    row_in_part = F.col("_row").bitwiseAND(F.lit((1 << ROW_BITS) - 1))
-    return (laid.join(F.broadcast(starts), "part")
-            .withColumn("position", F.col("_start") + row_in_part)
-            .drop("_row", "_start"))
-
-
-def running_sum(laid: DataFrame, amount: str, name: str) -> DataFrame:
-    """Add the sum of ``amount`` over all earlier positions of a laid-out table.
+def lay_out(work: Workspace, df: DataFrame, *order: Column, sums: Sequence[str] = ()) -> DataFrame:
+    """Store ``df`` sorted by ``order`` and number its rows.
 
-    Each range partition sums its own rows; one total for each partition is
-    summed up centrally.
+    Adds ``position``, gapless from 0 over the whole table, and for each
+    column in ``sums`` a column ``<name>_before``: its total over all earlier
+    rows. Rows are sorted and summed in range partitions; only one row of
+    totals for each partition meets in one place. End ``order`` in a unique
+    key if reruns must agree.
     """
-    totals = laid.groupBy("part").agg(F.sum(amount).alias("_total"))
-    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    totals = totals.select("part", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_before"))
-    inside = Window.partitionBy("part").orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
-    return (laid.join(F.broadcast(totals), "part")
-            .withColumn(name, F.col("_before") + F.coalesce(F.sum(amount).over(inside), F.lit(0)))
-            .drop("_before"))
+    amounts = ["position", *(f"{name}_before" for name in sums)]
+
+    def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part = TaskContext.get().partitionId()
+        so_far = [0] * len(amounts)
+        for batch in batches:
+            steps = [np.ones(batch.num_rows, np.int64)]
+            steps += [batch.column(name).fill_null(0).to_numpy(zero_copy_only=False) for name in sums]
+            before = []
+            for k, step in enumerate(steps):
+                ends = so_far[k] + np.cumsum(step)
+                before.append(pa.array(ends - step, pa.int64()))
+                so_far[k] = int(ends[-1]) if len(ends) else so_far[k]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array(np.full(batch.num_rows, part, np.int32)), *before],
+                [*batch.schema.names, "_part", *amounts])
+
+    schema = StructType([*df.schema.fields, StructField("_part", IntegerType())])
+    for name in amounts:
+        schema = schema.add(name, "long")
+    laid = work.store(df.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(numbered, schema))
+    totals = laid.groupBy("_part").agg(F.count("*").alias("position"),
+                                       *(F.sum(name).alias(f"{name}_before") for name in sums))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = totals.select("_part", *(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"_{name}")
+                                      for name in amounts))
+    return (laid.join(F.broadcast(starts), "_part")
+            .select(*df.columns, *((F.col(name) + F.col(f"_{name}")).alias(name) for name in amounts)))
