@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from thermopile.llm import mixing, neardup, packing, quality
+from thermopile.llm import mixing, neardup, packing, passages, quality
 from thermopile.sources.tables import read_table
 
 DIGEST_SHINGLE_WORDS = 4
@@ -38,3 +39,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures of repetition and the verdict of the quality rules for every document."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return quality.judge_quality(docs).select("doc_id", "quality.*")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stays of every document without passages that occur more than once."""
+    cut = passages.cut_repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    found = F.col("passages")
+    return cut.select("doc_id", found["n_bytes"].alias("n_bytes"), found["n_removed"].alias("n_removed"),
+                      found["n_spans"].alias("n_spans"), F.sha2(found["kept"], 256).alias("kept_sha256"))

@@ -1,7 +1,6 @@
 """Suffix arrays by induced sorting and permuted common prefixes, in numpy.
 
-Texts are uint8 arrays whose last entry is 0 and whose other zeros separate
-parts. Every step works on whole buckets of suffixes at once.
+Texts are uint8 arrays that end in one 0, not two; other zeros separate parts. Every step works on whole buckets of suffixes at once.
 """
 
 from __future__ import annotations
