@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermopile.llm import mixing, neardup, packing, passages, quality
+from thermopile.llm import classifier, mixing, neardup, packing, passages, quality, sharding, warc
 from thermopile.sources.tables import read_table
 
 DIGEST_SHINGLE_WORDS = 4
@@ -47,3 +47,27 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     found = F.col("passages")
     return cut.select("doc_id", found["n_bytes"].alias("n_bytes"), found["n_removed"].alias("n_removed"),
                       found["n_spans"].alias("n_spans"), F.sha2(found["kept"], 256).alias("kept_sha256"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A training shard for every document; shards have equal row counts, and copies share one."""
+    text = F.coalesce("text", F.lit(""))
+    docs = read_table(spark, data_dir, "documents").select(
+        "doc_id", (F.octet_length(text).cast("long") + 1).alias("size"), F.crc32(text).alias("text_crc32"),
+        F.concat_ws(" ", F.xxhash64("text"), F.crc32("text"), F.octet_length("text")).alias("copy_of"))
+    docs = docs.withColumn("copy_of", F.when(F.col("size") > 1, F.col("copy_of")))
+    return sharding.balanced_shards(docs, "copy_of").select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the archives of all pages hold, read back record by record."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", F.col("html").alias("payload"))
+    return warc.read_records(warc.archive_pages(pages)).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A learned quality score for every document, from heuristics without labels."""
+    return classifier.score_quality(read_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")

@@ -69,14 +69,22 @@ def _stretches(block: Block, length: int) -> tuple[np.ndarray, ...]:
 
 
 def _find_stretches(length: int):
+    """One row for all equal stretches of a text."""
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch.column(2)):
-                text, *columns = _stretches(block, length)
-                rows = pa.array(text + block.first)
+                text, anchor, content, start, end = _stretches(block, length)
+                order = np.lexsort((start, content, text))
+                first = np.ones(len(order), bool)
+                first[1:] = (text[order][1:] != text[order][:-1]) | (content[order][1:] != content[order][:-1])
+                first = np.flatnonzero(first)
+                one = order[first]
+                rows = pa.array(text[one] + block.first)
+                starts = pa.ListArray.from_arrays(pa.array(np.append(first, len(order)), pa.int32()), pa.array(start[order]))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(rows), batch.column(1).take(rows), *map(pa.array, columns)],
-                    ["id", "digest", "anchor", "content", "start", "end"])
+                    [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(anchor[one]),
+                     pa.array(content[one]), pa.array((end - start)[one]), starts],
+                    ["id", "digest", "anchor", "content", "size", "starts"])
     return found
 
 
@@ -171,21 +179,23 @@ def cut_repeated_passages(docs: DataFrame, length: int = PASSAGE_BYTES) -> DataF
                         F.xxhash64("text").alias("digest"), F.struct(*docs.columns).alias("row"))
     texts = keyed.select("id", "digest", F.col("row.text").alias("text"))
     found = work.store(texts.where("text is not null").mapInArrow(
-        _find_stretches(length), "id long, digest long, anchor long, content long, start long, end long"))
-    shared = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+        _find_stretches(length), "id long, digest long, anchor long, content long, size long, starts array<long>"))
+    shared = found.groupBy("anchor").agg(F.sum(F.size("starts")).alias("n")).where("n > 1").select("anchor")
     stretches = work.store(found.join(shared, "anchor"))
     work.drop(found)
     # One stretch stands for all equal ones, taken from the smallest document.
     distinct = stretches.groupBy("content", "anchor").agg(
-        F.count("*").alias("copies"), F.min(F.struct("id", "digest", "start", "end")).alias("at"))
-    wanted = distinct.groupBy("at.id", "at.digest").agg(F.collect_list(
-        F.struct("anchor", "content", "copies", "at.start", "at.end")).alias("wanted"))
+        F.sum(F.size("starts")).alias("copies"),
+        F.min(F.struct("id", "digest", F.get("starts", F.lit(0)).alias("start"), "size")).alias("at"))
+    wanted = distinct.groupBy("at.id", "at.digest").agg(F.collect_list(F.struct(
+        "anchor", "content", "copies", "at.start", (F.col("at.start") + F.col("at.size")).alias("end"))).alias("wanted"))
     # A row that occurs several times is cut once.
     once = texts.join(wanted, ["id", "digest"]).select("text", "wanted")
     shards = (once.mapInArrow(_cut_out, "anchor long, content long, copies long, bytes binary")
               .repartition("anchor").sortWithinPartitions("anchor"))
     runs = shards.mapInArrow(_search_shards(length), "content long, run_start long, run_end long")
-    places = stretches.join(runs, "content").groupBy("id", "digest").agg(F.collect_set(F.struct(
+    places = stretches.join(runs, "content").withColumn("start", F.explode("starts"))
+    places = places.groupBy("id", "digest").agg(F.collect_set(F.struct(
         (F.col("start") + F.col("run_start")).alias("a"), (F.col("start") + F.col("run_end")).alias("b"))).alias("runs"))
     return (keyed.join(places, ["id", "digest"], "left")
             .select("row.*", _without_runs("row.text", "runs").alias("passages")))
