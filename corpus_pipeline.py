@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from thermopile.llm.jobs import tokenizer_file
 from thermopile.llm.mixing import training_order
@@ -33,7 +34,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages that occur more than once out of the texts."""
-    return keep_unrepeated_text(docs)
+    return keep_unrepeated_text(docs).withColumn("n_chars", F.char_length("text").cast("long"))
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

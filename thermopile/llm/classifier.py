@@ -16,6 +16,9 @@ from thermopile.llm.words import text_blocks
 SAMPLE_DOCS = 6000
 BUCKETS = 2048
 LEAST_SCORE = 0.5
+# Most good texts that a heuristic may call bad. Bad texts are bad in different
+# ways; without this bound, the rarer ways count as errors on good texts.
+FALSE_ALARMS = 0.002
 
 
 def heuristic_votes(measures: Column) -> list[Column]:
@@ -38,8 +41,8 @@ def estimate_posteriors(votes: np.ndarray, counts: np.ndarray, rounds: int = 100
 
     Expectation-maximisation over ``counts`` of each row of ``votes`` (-1: no
     opinion) estimates how often each heuristic is right on good and on bad
-    texts. It starts from the belief that any bad vote is probably right, since
-    texts are bad in different ways and each heuristic sees only one.
+    texts, with at most ``FALSE_ALARMS`` bad votes on good ones. It starts from
+    the belief that any bad vote is probably right.
     """
     cast = votes >= 0
     good = np.where((votes == 0).any(1), 0.1, 0.9)
@@ -48,6 +51,7 @@ def estimate_posteriors(votes: np.ndarray, counts: np.ndarray, rounds: int = 100
         for belief in (good, 1 - good):
             weight = (belief * counts)[:, None] * cast
             rates.append(((weight * (votes == 1)).sum(0) + 1) / (weight.sum(0) + 2))
+        rates[0] = np.maximum(rates[0], 1 - FALSE_ALARMS)
         prior = ((good * counts).sum() + 1) / (counts.sum() + 2)
         log = [np.where(cast, np.where(votes == 1, np.log(r), np.log(1 - r)), 0).sum(1) for r in rates]
         good = 1 / (1 + np.exp(np.clip(log[1] + np.log(1 - prior) - log[0] - np.log(prior), -50, 50)))

@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, LongType, StructField, StructType
+from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
 from thermopile.llm.suffixes import repeated_starts
 from thermopile.llm.work import Workspace
@@ -201,6 +201,11 @@ def cut_repeated_passages(docs: DataFrame, length: int = PASSAGE_BYTES) -> DataF
             .select("row.*", _without_runs("row.text", "runs").alias("passages")))
 
 
+@F.arrow_udf(StringType())
+def _readable(kept: pa.Array) -> pa.Array:
+    return pa.array([data.decode("utf-8", "ignore") for data in kept.to_pylist()], pa.string())
+
+
 def keep_unrepeated_text(docs: DataFrame, length: int = PASSAGE_BYTES) -> DataFrame:
     """``docs`` with repeated passages cut out of ``text``.
 
@@ -208,6 +213,5 @@ def keep_unrepeated_text(docs: DataFrame, length: int = PASSAGE_BYTES) -> DataFr
     null texts included, stay as they are.
     """
     cut = cut_repeated_passages(docs.select("doc_id", "text", F.struct(*docs.columns).alias("row")), length)
-    whole = F.decode(F.col("passages.kept"), F.lit("UTF-8"))
-    text = F.when(F.col("passages.n_removed") == 0, F.col("row.text")).otherwise(whole)
+    text = F.when(F.col("passages.n_removed") == 0, F.col("row.text")).otherwise(_readable("passages.kept"))
     return cut.select(F.col("row").withField("text", text).alias("row")).select("row.*")
