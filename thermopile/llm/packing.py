@@ -11,7 +11,8 @@ from __future__ import annotations
 import os
 import zlib
 from bisect import insort
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +25,8 @@ CAPACITY = 4096
 END_ID = 1
 # Lengths above capacity / 8 are rounded up within 64 groups of equal size.
 GROUPS, SMALL_SHARE = 64, 8
-CACHED_WORDS = 500_000
-_cache: dict[bytes, bytes] = {}
+KNOWN_WORDS = 800_000
+WORD_MARK = "\u2122"
 
 
 class _Plan:
@@ -139,26 +140,43 @@ def plan_packing(counts: np.ndarray, capacity: int = CAPACITY) -> np.ndarray:
     return np.array(sorted(plan.runs), np.int64).reshape(-1, 3)
 
 
-def _encoder(tokenizer_path: str):
-    """A function from a text to its token ids as little-endian bytes.
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_path: str) -> Callable[[list[bytes]], list[bytes]]:
+    """A function from texts to their token ids as little-endian bytes.
 
-    The tokenizer treats white space as a boundary and drops it, so each
-    distinct word is encoded once and remembered.
+    The tokenizer treats white space as a boundary and drops it, so a word has
+    the same ids everywhere; the words seen lately are remembered. New words
+    are encoded together, parted by a mark with an id of its own.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(tokenizer_path)
+    known: dict[bytes, bytes] = {}
+    ids_of = lambda text: np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+    mark, stops = ids_of(WORD_MARK), {ord(stop): ids_of(stop).tobytes() for stop in ".,"}
+
+    def learn(words: list[bytes]) -> None:
+        ids = ids_of(f" {WORD_MARK} ".join(word.decode() for word in words))
+        cuts = np.flatnonzero(ids == mark[0])
+        data, ends = ids.tobytes(), (4 * np.append(cuts, len(ids))).tolist()
+        known.update(zip(words, map(data.__getitem__, map(slice, [0, *(end + 4 for end in ends[:-1])], ends))))
 
     def encode(texts: list[bytes]) -> list[bytes]:
-        if len(_cache) > CACHED_WORDS:
-            _cache.clear()
-        split = [text.split() for text in texts]
-        fresh = list({word for words in split for word in words if word not in _cache})
-        for at in range(0, len(fresh), 4096):
-            part = fresh[at:at + 4096]
-            found = tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
-            _cache.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(part, found))
-        return [b"".join(map(_cache.__getitem__, words)) for words in split]
+        if len(known) > KNOWN_WORDS:
+            known.clear()
+        split = [text.lower().split() for text in texts]
+        fresh = set().union(*split).difference(known)
+        # A full stop or comma after a letter is a token of its own.
+        ended = [word for word in fresh if word[-1] in b".," and word[-2:-1].isalpha()]
+        fresh = list(fresh.difference(ended).union(word[:-1] for word in ended).difference(known))
+        single = [word for word in fresh if WORD_MARK.encode() in word] if len(mark) == 1 else fresh
+        for word in single:
+            known[word] = ids_of(word.decode()).tobytes()
+        together = [word for word in fresh if word not in known]
+        for at in range(0, len(together), 1024):
+            learn(together[at:at + 1024])
+        known.update((word, known[word[:-1]] + stops[word[-1]]) for word in ended)
+        return [b"".join(map(known.__getitem__, words)) for words in split]
 
     return encode
 

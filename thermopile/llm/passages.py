@@ -11,13 +11,12 @@ suffix array of a shard then decides exactly which passages repeat.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
 from thermopile.llm.suffixes import repeated_starts
 from thermopile.llm.work import Workspace
@@ -25,7 +24,7 @@ from thermopile.llm.words import Block, prefix_hashes, span_hashes, text_blocks
 
 PASSAGE_BYTES = 200
 ANCHOR_BYTES = 32
-SHARD_BYTES = 1 << 20
+SHARD_BYTES = 1 << 19
 # A byte that no UTF-8 text holds stands for NUL, which parts the stretches.
 NUL_STAND_IN = 0xFF
 # The low bits of a hash give way to its place, so that the first of several
@@ -142,36 +141,43 @@ def _search_shards(length: int):
     return searched
 
 
-@F.arrow_udf(StructType([StructField("n_bytes", LongType()), StructField("n_removed", LongType()),
-                         StructField("n_spans", LongType()), StructField("kept", BinaryType())]))
-def _without_runs(text: pa.Array, runs: pa.Array) -> pa.Array:
-    rows = []
-    for value, own in zip(text, runs):
-        data = (value.as_py() or "").encode()
-        kept, at, removed, spans = [], 0, 0, 0
-        for a, b in sorted((r["a"], r["b"]) for r in own.as_py() or ()):
-            if a > at or not spans:
-                kept.append(data[at:a])
-                spans += 1
-                at = a
-            removed += max(b - at, 0)
-            at = max(at, b)
-        kept.append(data[at:])
-        rows.append((len(data), removed, spans, b"".join(kept)))
-    columns = list(zip(*rows)) or [[]] * 4
-    return pa.StructArray.from_arrays(
-        [*(pa.array(c, pa.int64()) for c in columns[:3]), pa.array(columns[3], pa.binary())],
-        ["n_bytes", "n_removed", "n_spans", "kept"])
-
-
-def cut_repeated_passages(docs: DataFrame, length: int = PASSAGE_BYTES) -> DataFrame:
+def _without_runs(whole_characters: bool) -> Callable[..., Column]:
+    """Cut runs out of texts; the rest is a string or, in full, binary."""
+    def cut(text: pa.Array, runs: pa.Array) -> pa.Array:
+        rows = []
+        for value, own in zip(text, runs):
+            data = (value.as_py() or "").encode()
+            kept, at, removed, spans = [], 0, 0, 0
+            for a, b in sorted((r["a"], r["b"]) for r in own.as_py() or ()):
+                if a > at or not spans:
+                    kept.append(data[at:a])
+                    spans += 1
+                    at = a
+                removed += max(b - at, 0)
+                at = max(at, b)
+            kept.append(data[at:])
+            rest = b"".join(kept)
+            rows.append((len(data), removed, spans, rest.decode("utf-8", "ignore") if whole_characters else rest))
+        columns = list(zip(*rows)) or [[]] * 4
+        return pa.StructArray.from_arrays(
+            [*(pa.array(c, pa.int64()) for c in columns[:3]),
+             pa.array(columns[3], pa.string() if whole_characters else pa.binary())],
+            ["n_bytes", "n_removed", "n_spans", "kept"])
+
+    kind = "string" if whole_characters else "binary"
+    return F.arrow_udf(cut, f"struct<n_bytes: long, n_removed: long, n_spans: long, kept: {kind}>")
+
+
+def cut_repeated_passages(docs: DataFrame, length: int = PASSAGE_BYTES,
+                          whole_characters: bool = False) -> DataFrame:
     """Remove every byte inside a ``length``-byte string that occurs elsewhere too.
 
     ``docs`` needs ``doc_id`` and ``text``. Texts count as UTF-8 bytes and
     null as empty; strings never reach across documents, and all are judged on
     the input, so no copy of a repeated passage stays. Adds one struct column
     ``passages`` with ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs)
-    and ``kept``, the other bytes joined. Rows without or with a repeated
+    and ``kept``, the other bytes joined: binary, or with ``whole_characters``
+    a string without the characters of which a part was cut. Rows without or with a repeated
     ``doc_id`` are documents of their own.
     """
     work = Workspace(docs.sparkSession, "repeated_passages")
@@ -198,12 +204,7 @@ def cut_repeated_passages(docs: DataFrame, length: int = PASSAGE_BYTES) -> DataF
     places = places.groupBy("id", "digest").agg(F.collect_set(F.struct(
         (F.col("start") + F.col("run_start")).alias("a"), (F.col("start") + F.col("run_end")).alias("b"))).alias("runs"))
     return (keyed.join(places, ["id", "digest"], "left")
-            .select("row.*", _without_runs("row.text", "runs").alias("passages")))
-
-
-@F.arrow_udf(StringType())
-def _readable(kept: pa.Array) -> pa.Array:
-    return pa.array([data.decode("utf-8", "ignore") for data in kept.to_pylist()], pa.string())
+            .select("row.*", _without_runs(whole_characters)("row.text", "runs").alias("passages")))
 
 
 def keep_unrepeated_text(docs: DataFrame, length: int = PASSAGE_BYTES) -> DataFrame:
@@ -212,6 +213,6 @@ def keep_unrepeated_text(docs: DataFrame, length: int = PASSAGE_BYTES) -> DataFr
     Characters of which a part was cut go as a whole; untouched rows,
     null texts included, stay as they are.
     """
-    cut = cut_repeated_passages(docs.select("doc_id", "text", F.struct(*docs.columns).alias("row")), length)
-    text = F.when(F.col("passages.n_removed") == 0, F.col("row.text")).otherwise(_readable("passages.kept"))
+    cut = cut_repeated_passages(docs.select("doc_id", "text", F.struct(*docs.columns).alias("row")), length, True)
+    text = F.when(F.col("passages.n_removed") == 0, F.col("row.text")).otherwise(F.col("passages.kept"))
     return cut.select(F.col("row").withField("text", text).alias("row")).select("row.*")
