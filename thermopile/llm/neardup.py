@@ -179,9 +179,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     across = left.join(right, ["band", "value"]).where("_a < _b").select("a", "b").distinct()
     links = links.unionByName(confirm(across))
     found = connected_components(work, links)
-    return (members.join(found.withColumnRenamed("node", "first"), "first", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component", "first").alias("component_id"))
-            .withColumn("kept", F.col("doc_id") == F.col("component_id")))
+    return work.finish(
+        members.join(found.withColumnRenamed("node", "first"), "first", "left")
+        .select("doc_id", "n_shingles", F.coalesce("component", "first").alias("component_id"))
+        .withColumn("kept", F.col("doc_id") == F.col("component_id")))
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:

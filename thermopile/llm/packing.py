@@ -181,14 +181,22 @@ def _encoder(tokenizer_path: str) -> Callable[[list[bytes]], list[bytes]]:
     return encode
 
 
+def _narrow(ids: bytes) -> bytes:
+    wide = np.frombuffer(ids, "<u4")
+    if wide.max() > 0xFFFF:
+        raise ValueError("token ids above 65,535 do not fit into 16 bits")
+    return wide.astype("<u2").tobytes()
+
+
 def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY,
                     keep_ids: bool = False) -> DataFrame:
     """Token pieces of at most ``capacity`` ids of every text, each text ended by id 1.
 
     ``docs`` needs ``doc_id`` and ``text``; null counts as empty. Returns
     ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32`` and, if asked
-    for, ``ids`` as little-endian unsigned 32-bit numbers. Only texts of more
-    than ``capacity`` ids have several pieces.
+    for, ``ids`` as little-endian unsigned 16-bit numbers, which hold
+    vocabularies of up to 65,536 entries. Only texts of more than ``capacity``
+    ids have several pieces.
     """
     names = ["doc_id", "piece", "start", "length", "ids_crc32", *(["ids"] if keep_ids else [])]
 
@@ -203,7 +211,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACI
                     ids += END_ID.to_bytes(4, "little")
                     for k, start in enumerate(range(0, len(ids), 4 * capacity)):
                         own = ids[start:start + 4 * capacity]
-                        rows.append((doc_id, k, start // 4, len(own) // 4, zlib.crc32(own), own))
+                        rows.append((doc_id, k, start // 4, len(own) // 4, zlib.crc32(own), _narrow(own) if keep_ids else None))
                 columns = list(zip(*rows))
                 kinds = [part.schema.field(0).type, *[pa.int64()] * 4, pa.binary()]
                 kinds[1] = pa.int32()
@@ -231,6 +239,7 @@ def pack_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY,
     runs = plan_packing(counts, capacity)
     order = [F.col("length").desc(), F.xxhash64("doc_id", "piece"), F.col("doc_id"), F.col("ids_crc32")]
     laid = lay_out(work, pieces, *order)
+    work.drop(pieces)
 
     @F.arrow_udf("struct<sequence_id: long, offset: long>")
     def place(position: pa.Array) -> pa.Array:
@@ -247,7 +256,7 @@ def packed_sequences(docs: DataFrame, tokenizer_path: str, capacity: int = CAPAC
     """One row per training sequence: its ids and the documents they come from.
 
     ``pieces`` lists doc_id, piece, offset and length in the order of
-    ``ids``, which holds little-endian unsigned 32-bit numbers.
+    ``ids``, which holds little-endian unsigned 16-bit numbers.
     """
     packed = pack_pieces(docs, tokenizer_path, capacity, keep_ids=True)
     parts = F.array_sort(F.collect_list(F.struct("offset", "length", "doc_id", "piece", "ids")))

@@ -39,13 +39,24 @@ class Workspace:
     def drop(self, stored: DataFrame) -> None:
         """Delete a table that ``store`` of this workspace returned."""
         path = self.paths.pop(id(stored), None)
-        if path is None:
-            return
+        if path is not None:
+            self._delete(path)
+
+    def _delete(self, path: str) -> None:
         jvm = self.spark.sparkContext._jvm
         target = jvm.org.apache.hadoop.fs.Path(path)
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         target.getFileSystem(conf).delete(target, True)
 
+    def finish(self, df: DataFrame) -> DataFrame:
+        """Store the result of the run and delete all its other tables."""
+        others = dict(self.paths)
+        stored = self.store(df)
+        for path in others.values():
+            self._delete(path)
+            self.paths = {key: kept for key, kept in self.paths.items() if kept != path}
+        return stored
+
 
 def lay_out(work: Workspace, df: DataFrame, *order: Column, sums: Sequence[str] = ()) -> DataFrame:
     """Store ``df`` sorted by ``order`` and number its rows.
