@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import duckdb
+from pyspark.sql import functions as F
 
 from tests import page_model as M
 from tests.oracle import assert_same_rows
@@ -116,3 +117,19 @@ def test_fixture_page(spark):
     assert (None, "Eps", None) in got
     header = [r.header for r in PG.page_tables(pages).collect()]
     assert header[0] == ["Country", "City", "Year", "Ref."]
+
+
+def test_nested_tables_and_missing_end_tags(spark):
+    page = ("<TABLE><tr><th>City<th>&nbsp;Year&nbsp;<th>City<tbody>"
+            "<tr><td title='a > b'>Oslo<td>5<!-- <table><tr><td>no</table> --><td>x"
+            "<tr><td>Rome <table><tr><td>in<br>side</table> end<td>16</table><table></table>")
+    pages = spark.createDataFrame([(1, page), (2, None), (3, "no table")], "page_id BIGINT, html STRING")
+    rows = [(r.table_no, r.parent_table_no, r.parent_row_no, r.row_no, r.col_no, r.header, r.text)
+            for r in PG.table_cells(pages).collect()]
+    assert sorted(rows, key=lambda r: (r[0], r[3], r[4])) == [
+        (1, None, None, 1, 1, "City", "Oslo"), (1, None, None, 1, 2, "Year", "5"), (1, None, None, 1, 3, "City", "x"),
+        (1, None, None, 2, 1, "City", "Rome  end"), (1, None, None, 2, 2, "Year", "16"), (1, None, None, 2, 3, "City", None),
+        (2, 1, 2, 1, 1, None, "in\nside")]
+    maps = [r.cells for r in PG.rows_as_maps(PG.table_rows(pages)).where("table_no = 1").collect()]
+    assert {"City": "Oslo", "Year": "5"} in maps
+    assert [r.n for r in pages.select(PG.count_tables(F.col("html")).alias("n")).collect()] == [3, 0, 0]

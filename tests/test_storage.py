@@ -8,9 +8,10 @@ from collections import Counter
 
 import duckdb
 
-from tests.oracle import assert_same_rows, duckdb_rows
+from tests.oracle import assert_same_rows
 from thermopile.operators.round_trip import compare_modes
 from thermopile.plans import storage as P
+from thermopile.plans.partials import upsert_partial_summaries
 from thermopile.sources import text_files
 
 
@@ -108,7 +109,6 @@ def test_bucketed_layout_keeps_rows_and_avoids_exchange(spark, data_dir):
     assert Counter(_key(tuple(r)) for r in got) == Counter(_key(r) for r in _rows(data_dir, "observations"))
     plan = table.groupBy("city").count()._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
-    assert duckdb_rows is not None
 
 
 def test_tolerant_pairing_never_pairs_a_row_twice(spark):
@@ -122,3 +122,27 @@ def test_tolerant_pairing_never_pairs_a_row_twice(spark):
     a3 = spark.createDataFrame([("x", 1.0)] * 3, "k STRING, v DOUBLE")
     got = {m: (ok, n) for m, ok, n in compare_modes(a3, b)}
     assert got["equal"] == (False, 1)
+
+
+def test_rebuild_and_upsert_take_changed_input(spark, scratch_dir):
+    data, target = os.path.join(scratch_dir, "growing"), os.path.join(scratch_dir, "growing-target")
+    partial = "(1, 'Oslo', 2.0, 1.0, 1.5, 2, 2, timestamp_ntz'2026-03-01 00:00:00')"
+    names = "chunk, city, high, low, avg, n, n_valid, computed_at"
+    for rows in (0, 1, 3):
+        (spark.range(rows).selectExpr("id AS chunk", "'Oslo' AS city", "1.5D AS temp")
+         .write.mode("overwrite").parquet(f"{data}/observations.parquet"))
+        assert P.append_chunks_idempotent(spark, data, path=target).count() == rows
+        values = ", ".join(partial.replace("(1", f"({k}") for k in range(rows + 1))
+        (spark.sql(f"SELECT * FROM VALUES {values} AS t({names})")
+         .selectExpr("CAST(chunk AS BIGINT)", "city", "CAST(high AS DOUBLE)", "CAST(low AS DOUBLE)", "CAST(avg AS DOUBLE)",
+                     "CAST(n AS BIGINT)", "CAST(n_valid AS BIGINT)", "computed_at")
+         .write.mode("overwrite").parquet(f"{data}/partial_summaries.parquet"))
+        assert upsert_partial_summaries(spark, data, table_path=target + "-partials").count() == rows + 1
+
+
+def test_odd_names_and_values_survive_chunk_files(spark, scratch_dir):
+    rows = [("New\nYork", 1.0), ("Paris\r", 2.0), ("Oslo", 1e21), ("Rome", 1.5e-7), ("Bern", -1e300)]
+    path = os.path.join(scratch_dir, "odd-chunks")
+    text_files.write_chunk_files(spark.createDataFrame(rows, "city STRING, temp DOUBLE"), path, 10)
+    got = {(r.city, r.temp) for r in text_files.read_chunk_files(spark, path).collect()}
+    assert got == {("Paris", 2.0), ("Oslo", 1e21), ("Rome", 1.5e-7), ("Bern", -1e300)}

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 UNICODE_MINUS = "−"
 
 # A decimal number: optional sign, digits, optional '.' followed by digits.
-DECIMAL_PATTERN = r"^[+\-\x{2212}]?[0-9]+(\.[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+\-\x{2212}]?[0-9]+(\.[0-9]+)?\z"
 
 
 def col_of(c: str | Column) -> Column:

@@ -2,14 +2,16 @@
 
 Each applied batch writes a new snapshot of the table (the previous snapshot
 plus the batch, reduced to the latest version per key) and then a commit
-marker named after the batch id. Readers take the snapshot of the highest
-committed batch, so a partly written snapshot is never read. A batch id at or
-below the last commit is skipped, so replaying a batch, or restarting a
-stopped feed from its first batch, leaves the table unchanged.
+marker with the snapshot's number and a digest of the batch's rows. Readers
+take the last committed snapshot, so a partly written one is never read. A
+batch whose rows were applied before is skipped; one that has grown since is
+applied. So replaying a batch leaves the table unchanged, a stopped feed
+resumes where it stopped, and new rows always arrive.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,10 +26,22 @@ def _snapshot_path(table_path: str, batch_id: int) -> str:
     return f"{table_path}/snapshot={batch_id:012d}"
 
 
+def content_digest(rows: DataFrame) -> str:
+    """A short name for the rows of a table, whatever their order."""
+    hashed = rows.select(F.xxhash64(*rows.columns).cast("decimal(38,0)").alias("h"), F.hash(*rows.columns).alias("g"))
+    count, total, other = hashed.agg(F.count("*"), F.sum("h"), F.sum("g")).first()
+    return hashlib.md5(f"{count} {total} {other}".encode()).hexdigest()
+
+
+def _commits(spark: SparkSession, table_path: str) -> list[tuple[int, str]]:
+    names = (name.split("-") for name in list_names(spark, f"{table_path}/{COMMITS}") if not name.startswith("."))
+    return sorted((int(number), digest) for number, digest in names)
+
+
 def last_committed(spark: SparkSession, table_path: str) -> int | None:
-    """The id of the last batch applied to the table, or None if none was."""
-    ids = [int(name) for name in list_names(spark, f"{table_path}/{COMMITS}") if name.isdigit()]
-    return max(ids) if ids else None
+    """The number of the table's current snapshot, or None if it has none."""
+    commits = _commits(spark, table_path)
+    return commits[-1][0] if commits else None
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:
@@ -47,14 +61,15 @@ def read_current(spark: SparkSession, table_path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(_snapshot_path(table_path, committed))
 
 
-def apply_batch(spark: SparkSession, batch: DataFrame, table_path: str, batch_id: int,
-                key: Sequence[str], version: str) -> bool:
-    """Merge ``batch`` into the table as batch ``batch_id``; False if already applied."""
-    committed = last_committed(spark, table_path)
-    if committed is not None and batch_id <= committed:
+def apply_batch(spark: SparkSession, batch: DataFrame, table_path: str, key: Sequence[str], version: str) -> bool:
+    """Merge ``batch`` into the table; False if the same rows were applied before."""
+    digest = content_digest(batch)
+    commits = _commits(spark, table_path)
+    if digest in {known for _, known in commits}:
         return False
+    number = commits[-1][0] + 1 if commits else 0
     previous = read_current(spark, table_path, batch.schema)
     merged = latest_per_key(previous.unionByName(batch), key, version)
-    merged.write.mode("overwrite").parquet(_snapshot_path(table_path, batch_id))
-    write_marker(spark, f"{table_path}/{COMMITS}/{batch_id:012d}", str(batch_id))
+    merged.write.mode("overwrite").parquet(_snapshot_path(table_path, number))
+    write_marker(spark, f"{table_path}/{COMMITS}/{number:012d}-{digest}")
     return True

@@ -28,15 +28,11 @@ def chunk_partials(readings: DataFrame, chunk: str = "chunk", key: str = "city",
 def current_partials(partials: DataFrame, version: str = "computed_at") -> DataFrame:
     """Rows of the latest version of every (chunk, city), null city included.
 
-    Exact repeats count once. Versions are compared by aggregating the
-    latest ``version`` per key and joining it back null-safely, so a key with
-    many versions never lands whole in one task.
+    Rows of one version are copies of each other, so one aggregate, reduced
+    in each scan task, picks the row.
     """
-    distinct = partials.distinct()
-    latest = (distinct.groupBy(*KEY).agg(F.max(version).alias("_latest")))
-    cond = [distinct[k].eqNullSafe(latest[k]) for k in KEY] + [
-        distinct[version] == latest["_latest"]]
-    return distinct.join(latest, cond, "left_semi")
+    latest = partials.groupBy(*KEY).agg(F.max_by(F.struct(*partials.columns), version).alias("_row"))
+    return latest.select("_row.*")
 
 
 def merge_columns() -> list[Column]:

@@ -22,6 +22,11 @@ def extract_page_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return PG.rows_as_maps(PG.table_rows(_pages(spark, data_dir)))
 
 
+def station_pages_nested_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cell of every table, with the place of tables that lie in a cell."""
+    return PG.table_cells(read_table(spark, data_dir, "nested_pages"))
+
+
 def clean_station_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Climate tables of the pages as clean station rows with numeric months and Year."""
     return SP.clean_station_rows(SP.climate_rows(_pages(spark, data_dir)))

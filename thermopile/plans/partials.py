@@ -129,7 +129,7 @@ def upsert_partial_summaries(spark: SparkSession, data_dir: str, batches: int =
 
     The feed is split into ``batches`` batches in an arbitrary (hashed) order;
     each is merged into the table by :func:`keyed_table.apply_batch`. A rerun
-    with the same ``table_path`` resumes after the last committed batch;
+    with the same ``table_path`` skips the batches whose rows it has applied;
     ``stop_after`` stops early, as a crash would.
     """
     path = table_path or new_work_path(spark, "upsert_partial_summaries")
@@ -138,7 +138,7 @@ def upsert_partial_summaries(spark: SparkSession, data_dir: str, batches: int =
     for batch_id in range(batches):
         if stop_after is not None and batch_id >= stop_after:
             break
-        keyed_table.apply_batch(spark, feed.where(order == batch_id), path, batch_id,
+        keyed_table.apply_batch(spark, feed.where(order == batch_id), path,
                                 ["chunk", "city"], "computed_at")
     return keyed_table.read_current(spark, path, feed.schema)
 

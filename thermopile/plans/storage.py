@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from thermopile.operators.keyed_table import content_digest
 from thermopile.operators.round_trip import compare_modes
 from thermopile.session import list_names, new_work_path, write_marker
 from thermopile.sources import text_files
 from thermopile.sources.tables import SCHEMAS, read_table
 
 COMMITTED = "_committed_chunks"
+FILES_PER_CHUNK = 8
 READINGS_SCHEMA = "chunk BIGINT, city STRING, temp DOUBLE"
 
 
@@ -45,22 +47,27 @@ def append_chunks_idempotent(spark: SparkSession, data_dir: str, path: str | Non
                              stop_after: int | None = None) -> DataFrame:
     """Rebuild a readings dataset chunk by chunk, safely restartable.
 
-    The first chunk replaces whatever the target holds; each later chunk is
-    appended as its own partition directory, with a dynamic partition
-    overwrite, so redoing a chunk after a crash replaces its partial files
-    instead of adding rows twice. A marker per committed chunk lets a rerun
-    skip finished chunks. The readings are first staged once, partitioned by
-    chunk, so each append reads only its own chunk's files.
-    ``stop_after`` stops after that many chunks, as a crash would.
+    The target holds one build for each content of the input, in a folder
+    named after a digest of the rows. So a rerun over the same input resumes or
+    returns its build, and changed input starts a new one. The first chunk
+    replaces whatever the build holds; each later chunk is appended as its own
+    partition directory, with a dynamic partition overwrite, so redoing a chunk
+    after a crash adds no row twice. A marker per committed chunk lets a rerun
+    skip it. The readings are first staged once, partitioned by chunk, so each
+    append reads only its own chunk's files. ``stop_after`` stops after that
+    many chunks, as a crash would.
     """
-    target = path or new_work_path(spark, "chunk_rebuild")
+    readings = read_table(spark, data_dir, "observations").select("chunk", "city", "temp")
+    target = f"{path or new_work_path(spark, 'chunk_rebuild')}/build-{content_digest(readings)}"
     staged_path = f"{target}/_staged"
     committed = _committed(spark, target)
-    readings = read_table(spark, data_dir, "observations")
-    if not list_names(spark, staged_path) or "_SUCCESS" not in list_names(spark, staged_path):
-        readings.write.mode("overwrite").partitionBy("chunk").parquet(staged_path)
+    if "_SUCCESS" not in list_names(spark, staged_path):
+        part = F.pmod(F.xxhash64("city", "temp"), F.lit(FILES_PER_CHUNK))
+        readings.repartition("chunk", part).write.mode("overwrite").partitionBy("chunk").parquet(staged_path)
     staged = spark.read.schema(READINGS_SCHEMA).parquet(staged_path)
     chunks = [r[0] for r in staged.select("chunk").distinct().orderBy("chunk").collect()]
+    if not chunks:
+        return staged.select("chunk", "city", "temp")
     data_path = f"{target}/data"
     done = 0
     for i, chunk in enumerate(chunks):

@@ -49,8 +49,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for stored intermediate tables and stream checkpoints.
 
     This is the folder the cluster names in ``spark.checkpoint.dir``. When the
-    session has none (a local run), a folder under the session's warehouse
-    directory is registered as the checkpoint directory and used.
+    session has none, a local run uses a folder under its warehouse directory;
+    on a cluster, whose machines share no local disk, this is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -58,6 +58,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = warehouse.rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(configured)

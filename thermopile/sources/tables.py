@@ -22,6 +22,8 @@ SCHEMAS = {
     "station_climate": ", ".join(["Country STRING", "City STRING"]
                                  + [f"{m} DOUBLE" for m in MONTHS] + ["Year DOUBLE"]),
     "station_pages": "page_id BIGINT, url STRING, fetched_at TIMESTAMP_NTZ, html STRING",
+    "nested_pages": "page_id BIGINT, html STRING",
+    "timed_readings": "read_at TIMESTAMP_NTZ, city STRING, temp DOUBLE",
     "timing_log": "run_id BIGINT, expr STRING, rows BIGINT, time BIGINT, recorded_at TIMESTAMP_NTZ",
     "size_labels": "rows BIGINT, data_size STRING",
     "method_groups": "method STRING, family STRING",

@@ -51,18 +51,19 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def temp_text(temp: Column) -> Column:
-    """A temperature as plain decimal text (no exponent); 'NA' when null or NaN."""
+    """A temperature as plain decimal text (no exponent); 'NA' when null, NaN or infinite."""
     plain = F.abs(temp)
     simple = (plain == 0) | ((plain >= 1e-3) & (plain < 1e7))
-    fixed = F.regexp_replace(temp.cast("decimal(38,18)").cast("string"), r"0+$", "")
+    # 340 places show the smallest double; digits beyond the value's own are zeros.
+    fixed = F.regexp_replace(F.format_string("%.340f", temp), r"0+$", "")
     as_text = F.when(simple, temp.cast("string")).otherwise(F.regexp_replace(fixed, r"\.$", ""))
-    return F.when(temp.isNull() | F.isnan(temp), F.lit("NA")).otherwise(as_text)
+    return F.when(temp.isNull() | F.isnan(temp) | (plain == float("inf")), F.lit("NA")).otherwise(as_text)
 
 
 def writable_readings(readings: DataFrame, key: str = "city") -> DataFrame:
-    """Readings that can be written as a line: a non-blank city without ';' or '"'."""
-    city = F.col(key)
-    return readings.where(city.isNotNull() & (strip_spaces(city) != "")
+    """Readings that can be written as a line: a non-blank city without ';', '"' or line feed inside."""
+    city = strip_spaces(F.col(key))
+    return readings.where(city.isNotNull() & (city != "") & ~city.contains("\n")
                           & ~city.contains(";") & ~city.contains('"'))
 
 
@@ -70,13 +71,13 @@ def write_chunk_files(readings: DataFrame, path: str, chunk_size: int,
                       key: str = "city", value: str = "temp") -> None:
     """Write headerless UTF-8 ``city;temp`` lines, at most ``chunk_size`` lines per file."""
     lines = writable_readings(readings, key).select(
-        F.concat(F.col(key), F.lit(";"), temp_text(F.col(value))).alias("value"))
+        F.concat(strip_spaces(F.col(key)), F.lit(";"), temp_text(F.col(value))).alias("value"))
     lines.write.mode("overwrite").option("maxRecordsPerFile", chunk_size).text(path)
 
 
 def read_chunk_files(spark: SparkSession, path: str) -> DataFrame:
     """Read chunk files back by the line rules; one row per valid line (city, temp)."""
-    raw = spark.read.text(path)
+    raw = spark.read.text(path, lineSep="\n")
     fields = line_fields(F.col("value"))
     return (raw.select(fields["status"].alias("_s"), fields["city"].alias("city"),
                        fields["temp"].alias("temp"))

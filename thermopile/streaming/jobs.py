@@ -21,6 +21,9 @@ from thermopile.streaming.update_log import batch_writer, read_latest
 CITY_SUMMARY_SCHEMA = "city STRING, high DOUBLE, low DOUBLE, avg DOUBLE, n BIGINT, n_valid BIGINT"
 CURRENT_PARTIAL_SCHEMA = ("chunk BIGINT, city STRING, high DOUBLE, low DOUBLE, avg DOUBLE, "
                           "n BIGINT, n_valid BIGINT, computed_at TIMESTAMP_NTZ")
+# date_trunc would return a time with zone, shifted by the session's zone.
+HOUR_OF_ARRIVAL = ("file_time - make_dt_interval(0, 0, extract(MINUTE FROM file_time), "
+                   "extract(SECOND FROM file_time))")
 HOURLY_SCHEMA = "window_start TIMESTAMP_NTZ, file_name STRING, valid BIGINT, malformed BIGINT"
 
 
@@ -75,7 +78,7 @@ def start_hourly_reading_counts(spark: SparkSession, source_dir: str, checkpoint
     fields = L.line_fields("line")
     lines = (line_stream(spark, source_dir)
              .dropDuplicates(["file_name", "line_no"])
-             .select(F.date_trunc("hour", F.col("file_time")).alias("window_start"), "file_name",
+             .select(F.expr(HOUR_OF_ARRIVAL).alias("window_start"), "file_name",
                      fields["status"].alias("status")))
     counts = lines.groupBy("window_start", "file_name").agg(
         F.count(F.when(F.col("status") == L.VALID, 1)).alias("valid"),
