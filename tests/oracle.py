@@ -9,7 +9,8 @@ import os
 import duckdb
 
 TABLES = ["observations", "measurement_lines", "partial_summaries", "station_climate",
-          "station_pages", "timing_log", "size_labels", "method_groups"]
+          "station_pages", "timing_log", "size_labels", "method_groups",
+          "timed_readings"]
 
 
 def duckdb_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:

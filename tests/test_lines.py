@@ -15,6 +15,7 @@ CASES = [
     (P.lines_city_summary, P.LINES_CITY_SUMMARY_SQL),
     (P.first_n_readings, P.FIRST_N_READINGS_SQL),
     (P.prefix_size_summaries, P.PREFIX_SIZE_SUMMARIES_SQL),
+    (P.inferred_chunk_file_types, P.INFERRED_CHUNK_FILE_TYPES_SQL),
 ]
 
 

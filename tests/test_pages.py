@@ -12,6 +12,7 @@ from tests.oracle import assert_same_rows
 from thermopile.plans import pages as P
 from thermopile.sources import pages as PG
 from thermopile.operators import station_pages as SP
+from thermopile.sources.tables import read_table
 
 
 def _model(data_dir):
@@ -133,3 +134,32 @@ def test_nested_tables_and_missing_end_tags(spark):
     maps = [r.cells for r in PG.rows_as_maps(PG.table_rows(pages)).where("table_no = 1").collect()]
     assert {"City": "Oslo", "Year": "5"} in maps
     assert [r.n for r in pages.select(PG.count_tables(F.col("html")).alias("n")).collect()] == [3, 0, 0]
+
+
+def test_refreshing_again_changes_nothing(spark, data_dir, tmp_path):
+    first = P.refresh_station_table(spark, data_dir, output_path=str(tmp_path / "first"))
+    again = P.refresh_station_table(spark, data_dir, str(tmp_path / "first"), str(tmp_path / "again"))
+    assert {r.status for r in again.select("status").distinct().collect()} <= {"same", "kept"}
+    assert_same_rows([tuple(r) for r in again.drop("status").collect()],
+                     [tuple(r) for r in first.drop("status").collect()])
+
+
+def test_refresh_says_what_changed(spark):
+    columns = ["Country", "City", *M.NUMERIC]
+    rows = lambda *places: spark.createDataFrame(
+        [(country, city, *[value] * 13) for country, city, value in places],
+        ", ".join(["Country string", "City string", *(f"{c} double" for c in M.NUMERIC)])).select(*columns)
+    stored = rows(("A", "x ", 1.0), ("A", "y", 1.0), ("A", "y", None), ("A", "Z", 1.0), (None, "x", 1.0))
+    latest = rows(("A", "x", 1.0), ("A", "y", 2.0), ("A", "z", 3.0))
+    got = SP.refresh_stations(stored, latest).select("Country", "City", "Jan", "status").collect()
+    assert_same_rows([tuple(r) for r in got], [
+        ("A", "x ", 1.0, "same"), ("A", "y", 2.0, "updated"), ("A", "y", 2.0, "updated"), ("A", "Z", 1.0, "kept"),
+        (None, "x", 1.0, "kept"), ("A", "z", 3.0, "new")])
+
+
+def test_catalog_holds_every_row_of_every_source(spark, data_dir):
+    got = {r["source"]: r["count"] for r in P.station_source_catalog(spark, data_dir).groupBy("source").count().collect()}
+    expected = {"table": read_table(spark, data_dir, "station_climate").count(),
+                "page": P.latest_station_values(spark, data_dir).count(),
+                "readings": read_table(spark, data_dir, "observations").select("city").distinct().count()}
+    assert got == {name: n for name, n in expected.items() if n}

@@ -18,6 +18,7 @@ CASES = [
     (P.chunk_partial_summaries, P.CHUNK_PARTIAL_SUMMARIES_SQL),
     (P.combined_archive_and_new_summary, P.COMBINED_ARCHIVE_AND_NEW_SUMMARY_SQL),
     (P.upsert_partial_summaries, P.UPSERT_PARTIAL_SUMMARIES_SQL),
+    (P.archive_chunk_files, P.ARCHIVE_CHUNK_FILES_SQL),
 ]
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.oracle import assert_same_rows, check_against_sql
 from thermopile.operators import summary
@@ -26,6 +25,7 @@ CASES = [
     (R.top_readings_per_city, R.TOP_READINGS_PER_CITY_SQL),
     (R.city_temperature_summary_sql, R.CITY_TEMPERATURE_SUMMARY_SQL),
     (R.partition_partial_summaries, R.CITY_SUMMARY_WITH_COUNT_SQL),
+    (R.city_temperature_summary_by_month, R.CITY_TEMPERATURE_SUMMARY_BY_MONTH_SQL),
 ]
 
 
@@ -73,7 +73,6 @@ def test_flagship_plan_has_one_exchange_and_partial_aggregation(spark, data_dir)
 def test_scan_reads_only_needed_columns(spark, data_dir):
     plan = R.city_row_counts(spark, data_dir)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<city:string>" in plan
-    assert F is not None
 
 
 def test_sql_and_dataframe_forms_plan_the_same(spark, data_dir):

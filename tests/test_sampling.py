@@ -11,6 +11,7 @@ import numpy as np
 
 from thermopile.operators import generate, sketches
 from thermopile.plans import sampling as P
+from thermopile.plans.pages import clean_station_pages
 from thermopile.sources.tables import MONTHS, read_table
 
 
@@ -132,12 +133,11 @@ def test_heavy_hitters_bounds(spark, data_dir):
         assert abs(approx - counts[city]) <= 0.001 * total
 
 
-def test_heavy_hitters_small_summary_keeps_error_bound(spark):
-    rows = [("hot",)] * 500 + [(f"c{i}",) for i in range(500)] + [(None,)] * 10
+def test_heavy_hitters_leave_out_the_null_key(spark):
+    rows = [("hot",)] * 500 + [(f"c{i}",) for i in range(500)] + [(None,)] * 900
     df = spark.createDataFrame(rows, "city STRING").repartition(4)
-    got = {r.city: r.approx_n for r in sketches.heavy_hitters(df, k=10, share=0.3).collect()}
-    assert set(got) == {"hot"}
-    assert abs(got["hot"] - 500) <= len(rows) / 11
+    got = {r.city: r.approx_n for r in sketches.heavy_hitters(df, share=0.2).collect()}
+    assert got == {"hot": 500}
 
 
 def test_bootstrap_interval_bounds(spark, data_dir):
@@ -174,3 +174,20 @@ def test_station_clusters_assign_nearest_centre(spark, data_dir):
             nearest = min(np.linalg.norm(vec - centre) for centre in centres.values())
             assert abs(np.linalg.norm(vec - centres[c]) - dist) < 1e-6
             assert dist <= nearest + 1e-6
+
+
+def test_simulation_covers_all_readings_and_stations(spark, data_dir):
+    n, sd = 20_000, 5.0
+    clean = clean_station_pages(spark, data_dir).select("City", "Year").collect()
+    years = {}
+    for r in clean:
+        if not set(r.City) & set(';"\n\r'):
+            years.setdefault(r.City, []).append(r.Year)
+    stations = sum(map(len, years.values()))
+    got = P.simulated_readings_end_to_end(spark, data_dir, n=n, files=7, sd=sd).collect()
+    assert sum(r.n for r in got) == (n if stations else 0)
+    for r in got:
+        share = len(years[r.city]) / stations
+        assert abs(r.n - share * n) <= 5 * math.sqrt(n * share * (1 - share)) + 1e-9
+        spread = math.hypot(sd, np.std(years[r.city]))
+        assert abs(r.avg - np.mean(years[r.city])) <= 5 * spread / math.sqrt(r.n) + 0.05

@@ -22,6 +22,7 @@ CASES = [
     (P.station_months_long, P.STATION_MONTHS_LONG_SQL),
     (P.station_profile_extremes, P.STATION_PROFILE_EXTREMES_SQL),
     (P.station_year_consistency, P.STATION_YEAR_CONSISTENCY_SQL),
+    (P.monthly_departure_from_normal, P.MONTHLY_DEPARTURE_FROM_NORMAL_SQL),
 ]
 
 

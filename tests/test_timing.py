@@ -17,6 +17,7 @@ CASES = [
     (P.methods_ordered_by_median, P.METHODS_ORDERED_BY_MEDIAN_SQL),
     (P.timing_with_family, P.TIMING_WITH_FAMILY_SQL),
     (P.size_crossover_point, P.SIZE_CROSSOVER_POINT_SQL),
+    (P.full_size_method_ranking, P.FULL_SIZE_METHOD_RANKING_SQL),
 ]
 
 
@@ -56,3 +57,10 @@ def test_crossover_needs_challenger_faster_at_every_larger_size(spark):
     assert got[("b", "a")] is None
     assert got[("a", "c")] is None
     assert len(got) == 6
+
+
+def test_median_of_a_large_group_of_different_times_is_exact(spark):
+    log = spark.range(60_000).selectExpr("'f(x)' AS expr", "id % 2 AS rows", "pmod(xxhash64(id), 1000000007) AS time")
+    got = {r.rows: (r.seconds, r.runs) for r in T.median_per(log, ["expr", "rows"]).collect()}
+    wanted = log.groupBy("rows").agg(F.median("time").alias("m")).collect()
+    assert got == {r.rows: (r.m / 1e9, 30_000) for r in wanted}

@@ -9,11 +9,8 @@ from __future__ import annotations
 
 import math
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 _TWO_POW_53 = float(2 ** 53)
 
@@ -29,35 +26,3 @@ def standard_normal(seed: int, stream: int, *ids: Column) -> Column:
     u1 = uniform(seed, stream, *ids)
     u2 = uniform(seed, stream + 1, *ids)
     return F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2.0 * math.pi) * u2)
-
-
-# Above this mean a Poisson count is drawn from its normal approximation.
-POISSON_EXACT_LIMIT = 60.0
-
-
-@F.pandas_udf(DoubleType())
-def _poisson_quantile(u: pd.Series, lam: pd.Series) -> pd.Series:
-    u = u.to_numpy(dtype="float64")
-    lam = lam.to_numpy(dtype="float64")
-    small = lam <= POISSON_EXACT_LIMIT
-    k = np.zeros(len(u))
-    p = np.exp(-np.where(small, lam, 0.0))
-    cum = p.copy()
-    active = small & (cum < u)
-    step = 0
-    while active.any():
-        step += 1
-        p = np.where(active, p * lam / step, p)
-        cum = np.where(active, cum + p, cum)
-        k = np.where(active, step, k)
-        active = active & (cum < u) & (p > 0)
-    # Large means: the normal approximation, from the same uniform.
-    from statistics import NormalDist
-    z = np.array([NormalDist().inv_cdf(x) for x in u[~small]]) if (~small).any() else np.array([])
-    k[~small] = np.maximum(0.0, np.round(lam[~small] + np.sqrt(lam[~small]) * z))
-    return pd.Series(k)
-
-
-def poisson(seed: int, stream: int, lam: Column, *ids: Column) -> Column:
-    """A Poisson(lam) count by inverting its distribution at a hashed uniform."""
-    return _poisson_quantile(uniform(seed, stream, *ids), lam.cast("double"))

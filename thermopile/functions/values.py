@@ -22,6 +22,11 @@ def nan_to_null(c: str | Column) -> Column:
     return F.nanvl(c, F.lit(None).cast("double"))
 
 
+def month_of(c: str | Column) -> Column:
+    """The first day of the month of a time without zone, whatever the session's time zone."""
+    return F.trunc(col_of(c).cast("date"), "month")
+
+
 def is_decimal_text(c: str | Column) -> Column:
     """True when the text is a plain decimal number with an optional sign."""
     return col_of(c).rlike(DECIMAL_PATTERN)

@@ -17,10 +17,11 @@ PARTIAL_SCHEMA = "city string, high double, low double, total double, n long, n_
 
 
 def _partition_partials(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    tables = [pa.Table.from_batches([b]) for b in batches if b.num_rows]
-    if not tables:
-        return
-    table = pa.concat_tables(tables)
+    for batch in batches:
+        yield from _batch_partials(pa.Table.from_batches([batch]))
+
+
+def _batch_partials(table: pa.Table) -> list[pa.RecordBatch]:
     temp = table.column("temp")
     temp = pc.if_else(pc.is_nan(temp), pa.scalar(None, pa.float64()), temp)
     table = table.set_column(table.schema.get_field_index("temp"), "temp", temp)
@@ -36,9 +37,9 @@ def _partition_partials(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         "n": grouped.column(grouped.num_columns - 2).cast(pa.int64()),
         "n_valid": grouped.column(grouped.num_columns - 1).cast(pa.int64()),
     })
-    yield from out.to_batches()
+    return out.to_batches()
 
 
 def partition_partials(readings: DataFrame) -> DataFrame:
-    """Per-partition, per-city partial summaries computed with Arrow inside each task."""
+    """Partial summaries per city of each Arrow batch, so a task holds one batch at a time."""
     return readings.select("city", "temp").mapInArrow(_partition_partials, PARTIAL_SCHEMA)

@@ -27,18 +27,22 @@ def indexed_dimension(dim: DataFrame, order: list[str]) -> DataFrame:
 
 def generate_from_dimension(spark: SparkSession, stations: DataFrame, n: int, sd: float,
                             seed: int, name_col: str = "City", mean_col: str = "Year",
-                            partitions: int | None = None) -> DataFrame:
-    """``n`` readings: a uniformly chosen station, temperature ~ Normal(mean, sd), one decimal."""
+                            partitions: int | None = None, keep_id: bool = False) -> DataFrame:
+    """``n`` readings: a uniformly chosen station, temperature ~ Normal(mean, sd), one decimal.
+
+    With ``keep_id``, readings are numbered from 0 in a column ``id``.
+    """
+    number = ["id"] if keep_id else []
     indexed = indexed_dimension(stations.select(name_col, mean_col), [name_col, mean_col])
     count = indexed.count()
     if count == 0 or n <= 0:
-        return spark.createDataFrame([], "city STRING, temp DOUBLE")
+        return spark.createDataFrame([], "id BIGINT, city STRING, temp DOUBLE").select(*number, "city", "temp")
     pick = F.floor(uniform(seed, 1, F.col("id")) * F.lit(count)).cast("bigint")
-    draws = spark.range(0, n, 1, partitions).select(pick.alias("idx"),
+    draws = spark.range(0, n, 1, partitions).select("id", pick.alias("idx"),
                                   standard_normal(seed, 2, F.col("id")).alias("z"))
     lookup = broadcast_if_small(indexed)
     return (draws.join(lookup, "idx")
-            .select(F.col(name_col).alias("city"),
+            .select(*number, F.col(name_col).alias("city"),
                     F.bround(F.col(mean_col) + F.lit(float(sd)) * F.col("z"), 1).alias("temp")))
 
 

@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from thermopile.functions.text import chunk_number
 from thermopile.functions.values import nan_to_null
+from thermopile.sources.lines import valid_readings
 
 KEY = ["chunk", "city"]
 
@@ -74,3 +76,23 @@ def version_audit(partials: DataFrame, version: str = "computed_at") -> DataFram
                  F.min(version).alias("first_computed_at"),
                  F.max(version).alias("latest_computed_at"))
             .where(F.col("versions") >= 2))
+
+
+def partials_of_files(lines: DataFrame) -> DataFrame:
+    """Partial summaries of the valid lines of numbered chunk files.
+
+    ``computed_at`` is the latest arrival of any file of the chunk. Several
+    files with the same number are one chunk; files without a number are left
+    out.
+    """
+    numbered = lines.withColumn("chunk", chunk_number(F.col("file_name"))).where(F.col("chunk").isNotNull())
+    arrivals = numbered.groupBy("chunk").agg(F.max("file_time").alias("computed_at"))
+    readings = valid_readings(numbered).withColumn("chunk", chunk_number(F.col("file_name")))
+    return chunk_partials(readings).drop("total").join(arrivals, "chunk")
+
+
+def archive_partials(archive: DataFrame, new: DataFrame, version: str = "computed_at") -> DataFrame:
+    """The latest row of each (chunk, city) of both tables; ``new`` wins ties."""
+    both = archive.withColumn("_new", F.lit(0)).unionByName(new.withColumn("_new", F.lit(1)))
+    latest = both.groupBy(*KEY).agg(F.max_by(F.struct(*archive.columns), F.struct(version, "_new")).alias("_row"))
+    return latest.select("_row.*")

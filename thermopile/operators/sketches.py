@@ -3,9 +3,6 @@
 - Quantiles use ``percentile_approx``: a mergeable quantile sketch per group
   whose size depends on the accuracy, not on the group's size.
 - Distinct counts use ``approx_count_distinct`` (HyperLogLog++).
-- Heavy hitters use Misra-Gries summaries: each task keeps at most ``k``
-  counters, so the shuffle carries at most ``k`` rows per task, and every
-  count is low by at most (rows) / (k + 1).
 - The bootstrap runs on distinct (group, value) rows with multiplicities, so
   its work grows with distinct values times resamples, never with the
   number of readings in a group.
@@ -14,11 +11,10 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermopile.functions.values import nan_to_null
@@ -26,6 +22,8 @@ from thermopile.functions.values import nan_to_null
 
 # The 97.5% point of the standard normal distribution.
 Z_975 = 1.959963984540054
+# Counts held at a time while resamples are drawn, whatever their number.
+BLOCK_CELLS = 1 << 21
 
 
 def approx_quartiles(df: DataFrame, key: str = "city", value: str = "temp",
@@ -46,49 +44,15 @@ def approx_distinct_per(df: DataFrame, group: str = "chunk", value: str = "city"
         F.count(F.lit(1)).alias("rows"))
 
 
-def _misra_gries(key: str, k: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
-        rows = 0
-        for batch in batches:
-            rows += len(batch)
-            vc = batch[key].dropna().value_counts()
-            counts = counts.add(vc, fill_value=0)
-            if len(counts) > 4 * k:
-                counts = _reduce(counts, k)
-        counts = _reduce(counts, k)
-        out = pd.DataFrame({key: counts.index.astype(object), "count": counts.values.astype("int64"),
-                            "rows": 0})
-        yield pd.concat([out, pd.DataFrame({key: [None], "count": [0], "rows": [rows]})],
-                        ignore_index=True)
-    return summarize
-
-
-def _reduce(counts: pd.Series, k: int) -> pd.Series:
-    """Keep at most k counters, lowering all by the (k+1)-th largest count."""
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    kept = counts[counts > cut] - cut
-    return kept
-
-
-def heavy_hitters(df: DataFrame, key: str = "city", share: float = 0.045,
-                  k: int = 1000) -> DataFrame:
-    """Keys whose estimated count is at least ``share`` of all rows, with the estimate.
-
-    Estimates are never high and are low by at most rows / (k + 1) in total,
-    so with ``k = 1000`` every key holding 5% of rows is found and no key
-    under 4% is reported.
+def heavy_hitters(df: DataFrame, key: str = "city", share: float = 0.05) -> DataFrame:
+    """Keys that hold at least ``share`` of all rows, with their row counts.
+
+    Rows are counted per key in each scan task first, so exact counts cost no
+    more than a sketch would: one small row per task and key is shuffled.
     """
-    summaries = df.select(key).mapInPandas(_misra_gries(key, k),
-                                           f"{key} string, count long, rows long")
-    merged = summaries.groupBy(key).agg(F.sum("count").alias("approx_n"),
-                                        F.sum("rows").alias("_rows"))
-    total = F.sum("_rows").over(Window.partitionBy(F.lit(1)))
-    return (merged.withColumn("_total", total)
-            .where(F.col(key).isNotNull() & (F.col("approx_n") >= F.lit(share) * F.col("_total")))
-            .select(key, "approx_n"))
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("approx_n"))
+    total = counts.agg(F.sum("approx_n")).scalar()
+    return counts.where(F.col(key).isNotNull() & (F.col("approx_n") >= F.lit(share) * total))
 
 
 def _bootstrap_group(key: str, resamples: int, seed: int):
@@ -100,7 +64,9 @@ def _bootstrap_group(key: str, resamples: int, seed: int):
         name = values[key].iloc[0]
         digest = hashlib.sha256(repr(name).encode("utf-8")).digest()
         rng = np.random.default_rng([seed, int.from_bytes(digest[:8], "little")])
-        means = rng.multinomial(m, c / m, size=resamples) @ v / m
+        block = max(1, BLOCK_CELLS // len(v))
+        means = np.concatenate([rng.multinomial(m, c / m, size=min(block, resamples - at)) @ v / m
+                                for at in range(0, resamples, block)])
         mean = float((c * v).sum() / m)
         # Exact mean and spread of the bootstrap distribution of the mean.
         sd = float(np.sqrt((c * (v - mean) ** 2).sum() / m) / np.sqrt(m))

@@ -21,10 +21,15 @@ NUMERIC_COLUMNS = [*MONTHS, "Year"]
 NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
 
 
+def trim_whitespace(c: Column) -> Column:
+    """Remove white space of any kind, no-break spaces included, around a text."""
+    return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
+
+
 def clean_cell(c: Column) -> Column:
     """Remove parenthesized spans line by line, then trim the whole text."""
     without_notes = F.regexp_replace(c, r"\([^\n]*\)", "")
-    return F.regexp_replace(without_notes, r"(?U)^\s+|\s+$", "")
+    return trim_whitespace(without_notes)
 
 
 def cell_number(c: Column) -> Column:
@@ -63,3 +68,24 @@ def cell_parse_failures(climate: DataFrame) -> DataFrame:
                       for c in NUMERIC_COLUMNS])
     exploded = climate.select("page_id", "table_no", "row_no", F.inline(cells))
     return exploded.where(cell_number(F.col("raw")).isNull())
+
+
+def refresh_stations(stations: DataFrame, latest: DataFrame) -> DataFrame:
+    """Stations with the newest published values and a ``status`` that says what changed.
+
+    ``latest`` has one row per trimmed Country and City. A station it does not
+    list is ``kept``; one that only it lists is ``new``; others are ``updated``
+    or ``same``.
+    """
+    page = latest.select(F.struct(*STATION_COLUMNS).alias("page"))
+    stored = stations.select(F.struct(*STATION_COLUMNS).alias("stored"))
+    same_place = (trim_whitespace(F.col("stored.Country")) == F.col("page.Country")) & (
+        trim_whitespace(F.col("stored.City")) == F.col("page.City"))
+    listed, known = F.col("page").isNotNull(), F.col("stored").isNotNull()
+    unchanged = F.lit(True)
+    for name in NUMERIC_COLUMNS:
+        unchanged = unchanged & F.col(f"stored.{name}").eqNullSafe(F.col(f"page.{name}"))
+    status = F.when(~known, "new").when(~listed, "kept").when(unchanged, "same").otherwise("updated")
+    place = [F.when(known, F.col(f"stored.{c}")).otherwise(F.col(f"page.{c}")).alias(c) for c in ("Country", "City")]
+    values = [F.when(listed, F.col(f"page.{c}")).otherwise(F.col(f"stored.{c}")).alias(c) for c in NUMERIC_COLUMNS]
+    return stored.join(page, same_place, "full").select(*place, *values, status.alias("status"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermopile.functions.keys import city_key
-from thermopile.functions.values import nan_to_null, strip_spaces
+from thermopile.functions.values import month_of, nan_to_null, strip_spaces
 from thermopile.sources.tables import MONTHS
 
 
@@ -99,3 +99,20 @@ def duplicate_names(stations: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_rows"),
                  F.array_sort(F.collect_set("Country")).alias("countries"))
             .where(F.col("n_rows") >= 2))
+
+
+def monthly_departures(readings: DataFrame, stations: DataFrame) -> DataFrame:
+    """Observed mean of every station and calendar month against the station's normal for it.
+
+    Readings are reduced to one row per month and exact spelling before names
+    are folded, so each key meets the stations with few rows.
+    """
+    valid = readings.where(nan_to_null(F.col("temp")).isNotNull())
+    spellings = (valid.groupBy(month_of("read_at").alias("month"), "city")
+                 .agg(F.sum("temp").alias("total"), F.count("temp").alias("n")))
+    observed = (with_city_key(spellings).where(F.col("city_key").isNotNull()).groupBy("month", "city_key")
+                .agg((F.sum("total") / F.sum("n")).alias("observed"), F.sum("n").alias("n_valid")))
+    normal = F.get(F.array(*MONTHS), F.month("month") - 1)
+    return (observed.join(station_keys(stations), "city_key")
+            .select("month", "Country", "City", normal.alias("normal"), "observed",
+                    (F.col("observed") - normal).alias("departure"), "n_valid"))

@@ -93,6 +93,28 @@ GROUP BY limit_rows, city
 """
 
 
+INFERRED_CHUNK_FILE_TYPES_SQL = r"""
+WITH filled AS (
+  SELECT file_name, string_split(any_value(line), ';') AS parts FROM measurement_lines
+  GROUP BY file_name, line_no HAVING trim(any_value(line), e' \t\r') <> ''),
+fields AS (SELECT file_name, unnest(range(1, len(parts) + 1)) AS field_no, parts FROM filled),
+texts AS (SELECT file_name, field_no, trim(parts[field_no], e' \t\r') AS t FROM fields),
+kinds AS (
+  SELECT file_name, field_no, t IN ('', 'NA') AS gone, regexp_full_match(t, '[+-]?[0-9]+(\.[0-9]+)?') AS number,
+         NOT contains(t, '.') AND TRY_CAST(t AS BIGINT) IS NOT NULL AS whole FROM texts),
+counts AS (
+  SELECT file_name, field_no, count(*) FILTER (WHERE NOT gone) AS present,
+         count(*) FILTER (WHERE NOT gone AND NOT number) AS text_values,
+         count(*) FILTER (WHERE NOT gone AND number AND NOT whole) AS fractions
+  FROM kinds GROUP BY file_name, field_no)
+SELECT file_name, CAST(field_no AS INTEGER) AS field_no,
+       CASE WHEN text_values > 0 OR present = 0 THEN 'string' WHEN fractions > 0 THEN 'double' ELSE 'bigint' END
+         AS inferred_type,
+       present, (SELECT count(*) FROM filled f WHERE f.file_name = counts.file_name) - present AS missing, text_values
+FROM counts
+"""
+
+
 def measurement_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "measurement_lines")
 
@@ -194,3 +216,8 @@ def prefix_size_summaries(spark: SparkSession, data_dir: str,
             .agg(F.max("high").alias("high"), F.min("low").alias("low"),
                  F.try_divide(F.sum("total"), F.sum("n_valid")).alias("avg"),
                  F.sum("n").alias("n")))
+
+
+def inferred_chunk_file_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type that each field of each chunk file could be read as, and what stands in the way."""
+    return L.infer_field_types(measurement_lines(spark, data_dir))

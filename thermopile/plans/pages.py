@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermopile.operators import station_pages as SP
+from thermopile.operators.summary import city_summary
 from thermopile.session import new_work_path, path_exists, write_marker
 from thermopile.sources import pages as PG
-from thermopile.sources.tables import STATION_COLUMNS, read_table
+from thermopile.sources.tables import SCHEMAS, STATION_COLUMNS, read_table
 
 COMPLETE_MARKER = "_COMPLETE"
 
@@ -94,3 +95,34 @@ def load_or_build_station_table(spark: SparkSession, data_dir: str,
     built.write.mode("overwrite").parquet(target)
     write_marker(spark, f"{target}/{COMPLETE_MARKER}")
     return spark.read.schema(schema).parquet(target)
+
+
+def refresh_station_table(spark: SparkSession, data_dir: str, stations_path: str | None = None,
+                          output_path: str | None = None) -> DataFrame:
+    """Bring the station table up to date with the stored pages, store it and say what changed.
+
+    The table is the one at ``stations_path``, such as the output of an
+    earlier run, or else ``station_climate``. The refreshed table goes to
+    ``output_path``, which must be another folder.
+    """
+    stations = (spark.read.schema(SCHEMAS["station_climate"]).parquet(stations_path) if stations_path
+                else read_table(spark, data_dir, "station_climate"))
+    refreshed = SP.refresh_stations(stations, latest_station_values(spark, data_dir))
+    path = output_path or new_work_path(spark, "refresh_station_table")
+    refreshed.write.parquet(path)
+    return spark.read.schema(refreshed.schema).parquet(path)
+
+
+def station_source_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All that the station table, the pages and the readings say about stations, in one table."""
+    sources = {
+        "table": read_table(spark, data_dir, "station_climate"),
+        "page": latest_station_values(spark, data_dir),
+        "readings": city_summary(read_table(spark, data_dir, "observations"), with_counts=True)
+        .withColumnRenamed("city", "City"),
+    }
+    stacked = [rows.withColumn("source", F.lit(name)) for name, rows in sources.items()]
+    union = stacked[0]
+    for rows in stacked[1:]:
+        union = union.unionByName(rows, allowMissingColumns=True)
+    return union.select("source", *STATION_COLUMNS, "page_id", "high", "low", "avg", "n", "n_valid")

@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from thermopile.functions.text import chunk_label
 from thermopile.operators import keyed_table, partials
 from thermopile.operators.compare import keyed_differences
 from thermopile.operators.summary import city_summary
+from thermopile.plans.lines import CLASSIFIED_LINES_SQL
 from thermopile.session import new_work_path
 from thermopile.sources.tables import SCHEMAS, read_table
 
@@ -71,6 +73,24 @@ SELECT chunk, city, high, low, avg, n, n_valid, computed_at FROM cur
 """
 
 
+ARCHIVE_CHUNK_FILES_SQL = CLASSIFIED_LINES_SQL + r"""
+, numbered AS (
+  SELECT *, TRY_CAST(regexp_extract(file_name, '^chunk_([0-9]+)\.txt$', 1) AS BIGINT) AS chunk FROM lines),
+arrivals AS (SELECT chunk, max(file_time) AS computed_at FROM numbered GROUP BY chunk),
+new AS (
+  SELECT chunk, city, max(temp) AS high, min(temp) AS low, avg(temp) AS avg, count(*) AS n, count(temp) AS n_valid
+  FROM numbered WHERE status = 'valid' AND chunk IS NOT NULL GROUP BY chunk, city),
+both_tables AS (
+  SELECT chunk, city, high, low, avg, n, n_valid, computed_at, 0 AS is_new FROM partial_summaries
+  UNION ALL SELECT new.*, computed_at, 1 FROM new JOIN arrivals USING (chunk))
+SELECT chunk, 'chunk_' || CASE WHEN chunk < 10000 THEN lpad(CAST(chunk AS VARCHAR), 4, '0')
+                               ELSE CAST(chunk AS VARCHAR) END AS chunk_label,
+       city, high, low, avg, n, n_valid, computed_at
+FROM both_tables
+QUALIFY row_number() OVER (PARTITION BY chunk, city ORDER BY computed_at DESC, is_new DESC) = 1
+"""
+
+
 def partial_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "partial_summaries")
 
@@ -153,3 +173,22 @@ def verify_merge_matches_direct(spark: SparkSession, data_dir: str, rel: float =
     merged = partials.merge_partials(partials.chunk_partials(readings))
     return keyed_differences(direct, merged, "city", ["high", "low", "avg", "n", "n_valid"],
                              rel=rel, left_name="direct_value", right_name="merged_value")
+
+
+def archive_chunk_files(spark: SparkSession, data_dir: str, archive_path: str | None = None,
+                        output_path: str | None = None) -> DataFrame:
+    """Add the summaries of arrived chunk files to the archive and store it anew.
+
+    The archive is the table at ``archive_path``, such as the output of an
+    earlier run, or else ``partial_summaries``. The updated archive goes to
+    ``output_path``, which must be another folder. Running again on its own
+    output with the same files changes nothing.
+    """
+    schema = SCHEMAS["partial_summaries"]
+    archive = (spark.read.schema(schema).parquet(archive_path) if archive_path
+               else partial_summaries(spark, data_dir))
+    new = partials.partials_of_files(read_table(spark, data_dir, "measurement_lines"))
+    path = output_path or new_work_path(spark, "archive_chunk_files")
+    partials.archive_partials(archive, new).write.parquet(path)
+    stored = spark.read.schema(schema).parquet(path)
+    return stored.select("chunk", chunk_label(F.col("chunk")).alias("chunk_label"), *PARTIAL_COLUMNS[1:])

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from thermopile.functions.values import month_of
 from thermopile.operators import summary
 from thermopile.operators.apply import partition_partials
 from thermopile.sources.tables import read_table
@@ -98,6 +99,14 @@ WHERE rank <= 3
 """
 
 
+CITY_TEMPERATURE_SUMMARY_BY_MONTH_SQL = """
+SELECT CAST(date_trunc('month', read_at) AS DATE) AS month, city, max(t) AS high, min(t) AS low,
+       avg(t) AS avg, count(*) AS n, count(t) AS n_valid
+FROM (SELECT read_at, city, CASE WHEN isnan(temp) THEN NULL ELSE temp END AS t FROM timed_readings)
+GROUP BY 1, 2
+"""
+
+
 def observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "observations")
 
@@ -203,3 +212,9 @@ def partition_partial_summaries(spark: SparkSession, data_dir: str) -> DataFrame
         F.max("high").alias("high"), F.min("low").alias("low"),
         F.try_divide(F.sum("total"), F.sum("n_valid")).alias("avg"),
         F.sum("n").alias("n"), F.sum("n_valid").alias("n_valid"))
+
+
+def city_temperature_summary_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary with counts per calendar month and city, to follow a city through the seasons."""
+    readings = read_table(spark, data_dir, "timed_readings").withColumn("month", month_of("read_at"))
+    return summary.city_summary(readings, ["month", "city"], with_counts=True)

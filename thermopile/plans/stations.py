@@ -133,6 +133,18 @@ WHERE {" AND ".join(f"{m} IS NOT NULL" for m in MONTHS)}
 """
 
 
+MONTHLY_DEPARTURE_FROM_NORMAL_SQL = f"""
+WITH r AS (
+  SELECT CAST(date_trunc('month', read_at) AS DATE) AS month, {_key_sql('city')} AS k, temp
+  FROM timed_readings WHERE temp IS NOT NULL AND NOT isnan(temp)),
+o AS (SELECT month, k, avg(temp) AS observed, count(*) AS n_valid FROM r WHERE k IS NOT NULL GROUP BY month, k),
+s AS (SELECT *, {_key_sql('City')} AS k, [{", ".join(MONTHS)}] AS normals FROM station_climate)
+SELECT month, Country, City, normals[month(month)] AS normal, observed,
+       observed - normals[month(month)] AS departure, n_valid
+FROM o JOIN s USING (k)
+"""
+
+
 def _observations(spark, data_dir):
     return read_table(spark, data_dir, "observations")
 
@@ -253,3 +265,8 @@ def station_profile_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_year_consistency(spark: SparkSession, data_dir: str, tolerance: float = 0.0501) -> DataFrame:
     """Stations whose published annual mean disagrees with the mean of their months."""
     return S.year_consistency(_stations(spark, data_dir), tolerance)
+
+
+def monthly_departure_from_normal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each station's months lay from the published normals, to find unusual ones."""
+    return S.monthly_departures(read_table(spark, data_dir, "timed_readings"), _stations(spark, data_dir))

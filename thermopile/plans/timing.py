@@ -85,6 +85,17 @@ FROM pairs p LEFT JOIN c ON p.baseline = c.baseline AND p.challenger = c.challen
 """
 
 
+FULL_SIZE_METHOD_RANKING_SQL = f"""
+WITH r AS (SELECT *, regexp_extract(expr, '^summarize_city\\(([A-Za-z][A-Za-z0-9_]*)\\)$', 1) AS method
+           FROM ({_RUNS}) WHERE time IS NOT NULL),
+m AS (SELECT rows, method, round_even(median(time) / 1e9, 2) AS seconds, count(*) AS runs
+      FROM r WHERE method <> '' GROUP BY rows, method)
+SELECT m.rows, CAST(row_number() OVER (PARTITION BY m.rows ORDER BY seconds, encode(m.method)) AS INTEGER) AS pos,
+       m.method, upper(m.method[1]) || lower(m.method[2:]) AS label, family, seconds, runs
+FROM m LEFT JOIN method_groups g ON m.method = g.method
+"""
+
+
 def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.distinct_runs(read_table(spark, data_dir, "timing_log"))
 
@@ -110,10 +121,9 @@ def method_comparison_table(spark: SparkSession, data_dir: str, baseline: str =
     """Two methods' median seconds side by side per size, their ratio and the size label."""
     runs = (T.with_method(_runs(spark, data_dir))
             .where(F.col("method").isin(baseline, challenger) & F.col("time").isNotNull()))
-    s = T.seconds()
-    wide = runs.groupBy("rows").agg(
-        F.median(F.when(F.col("method") == baseline, s)).alias("baseline_s"),
-        F.median(F.when(F.col("method") == challenger, s)).alias("challenger_s"))
+    wide = T.median_per(runs, ["rows", "method"]).groupBy("rows").agg(
+        F.max(F.when(F.col("method") == baseline, F.col("seconds"))).alias("baseline_s"),
+        F.max(F.when(F.col("method") == challenger, F.col("seconds"))).alias("challenger_s"))
     ratio = F.when(F.col("baseline_s") != 0, F.col("challenger_s") / F.col("baseline_s"))
     labels = read_table(spark, data_dir, "size_labels")
     return (wide.join(labels, "rows", "left")
@@ -147,3 +157,13 @@ def size_crossover_point(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each ordered pair of canonical methods, the size from which the challenger wins for good."""
     medians = _canonical_medians(spark, data_dir, ["method", "rows"])
     return T.crossover_points(medians, T.CANONICAL_METHODS)
+
+
+def full_size_method_ranking(spark: SparkSession, data_dir: str, digits: int = 2) -> DataFrame:
+    """Methods ranked by median seconds on whole tables of each size, labelled for a report."""
+    runs = T.full_size_runs(_runs(spark, data_dir)).where(F.col("time").isNotNull())
+    order = Window.partitionBy("rows").orderBy("seconds", "method")
+    return (T.median_per(runs, ["rows", "method"], digits)
+            .withColumn("pos", F.row_number().over(order))
+            .join(read_table(spark, data_dir, "method_groups"), "method", "left")
+            .select("rows", "pos", "method", F.initcap("method").alias("label"), "family", "seconds", "runs"))

@@ -19,7 +19,7 @@ generated JVM code inside the scan stage.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermopile.functions.values import is_decimal_text, parse_decimal, strip_spaces
@@ -118,3 +118,40 @@ def read_stored_quarantine(spark, path: str) -> DataFrame:
     """The quarantined lines written by :func:`store_classified`."""
     return _read_partition(spark, path, MALFORMED,
                            "file_name STRING, line_no BIGINT, line STRING, reason STRING")
+
+
+# What a field of a delimited line holds.
+MISSING, WHOLE, FRACTION, TEXT = 0, 1, 2, 3
+
+
+def field_kinds(line: Column, sep: str = ";") -> Column:
+    """For each field of a line, whether it is missing, a whole number, another number or text."""
+    def kind(field: Column) -> Column:
+        text = F.btrim(field, F.lit(" \t\r"))
+        return (F.when((text == "") | (text == "NA"), MISSING)
+                .when(text.rlike(r"^[+-]?[0-9]+\z") & text.try_cast("bigint").isNotNull(), WHOLE)
+                .when(text.rlike(r"^[+-]?[0-9]+(\.[0-9]+)?\z"), FRACTION)
+                .otherwise(TEXT).cast("tinyint"))
+    return F.transform(F.split(line, sep), kind)
+
+
+def infer_field_types(lines: DataFrame) -> DataFrame:
+    """The narrowest type for each field of each file, from all its lines.
+
+    Lines are reduced to the kinds of their fields before copies of a line are
+    removed, so no text is shuffled.
+    """
+    filled = lines.where(F.btrim("line", F.lit(" \t\r")) != "")
+    kinds = filled.select("file_name", "line_no", field_kinds(F.col("line")).alias("kinds")).distinct()
+    fields = kinds.select("file_name", F.posexplode("kinds").alias("at", "kind"))
+    count = lambda *wanted: F.count(F.when(F.col("kind").isin(*wanted), 1))
+    counts = fields.groupBy("file_name", "at").agg(
+        F.count(F.lit(1)).alias("rows"), count(WHOLE).alias("whole"), count(FRACTION).alias("fraction"),
+        count(TEXT).alias("text_values"))
+    present = F.col("whole") + F.col("fraction") + F.col("text_values")
+    # Every line has a first field, so the largest count is the number of lines.
+    lines_in_file = F.max("rows").over(Window.partitionBy("file_name"))
+    inferred = (F.when((F.col("text_values") > 0) | (present == 0), "string")
+                .when(F.col("fraction") > 0, "double").otherwise("bigint"))
+    return counts.select("file_name", (F.col("at") + 1).alias("field_no"), inferred.alias("inferred_type"),
+                         present.alias("present"), (lines_in_file - present).alias("missing"), "text_values")

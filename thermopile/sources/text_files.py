@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from thermopile.functions.text import chunk_label
 from thermopile.sources.lines import line_fields, VALID
 from thermopile.functions.values import strip_spaces
 
@@ -96,3 +97,21 @@ def read_delimited_inferred(spark: SparkSession, path: str, names: tuple[str, ..
           .option("nullValue", "NA").option("ignoreLeadingWhiteSpace", "true")
           .option("ignoreTrailingWhiteSpace", "true").option("encoding", "UTF-8").csv(path))
     return df.toDF(*names)
+
+
+def write_numbered_chunks(readings: DataFrame, path: str) -> None:
+    """Write the readings of each ``chunk`` as ``city;temp`` lines to a folder of its own.
+
+    Folders are named ``chunk_file=chunk_0001`` and so on.
+    """
+    lines = writable_readings(readings).select(
+        F.concat(strip_spaces(F.col("city")), F.lit(";"), temp_text(F.col("temp"))).alias("value"),
+        chunk_label(F.col("chunk")).alias("chunk_file"))
+    lines.write.partitionBy("chunk_file").text(path)
+
+
+def read_numbered_chunks(spark: SparkSession, path: str) -> DataFrame:
+    """Read ``write_numbered_chunks`` back: ``chunk_file``, ``city`` and ``temp`` of valid lines."""
+    fields = line_fields(F.col("value"))
+    return (spark.read.text(path, lineSep="\n").where(fields["status"] == VALID)
+            .select("chunk_file", fields["city"].alias("city"), fields["temp"].alias("temp")))
