@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermopile.llm.components import connected_components
@@ -20,6 +20,7 @@ MINIMA = BANDS * BAND_ROWS
 # The share of equal minima estimates the similarity with a standard error of
 # 0.035 at 0.8; pairs below this estimate are 5 errors away from a link.
 LEAST_ESTIMATE_GAP = 0.18
+LEADERS = 8
 _draws = np.random.Generator(np.random.PCG64(11))
 FACTORS = _draws.integers(0, 2**31, (MINIMA, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 SHIFTS = _draws.integers(0, 2**32, (MINIMA, 1), dtype=np.uint32)
@@ -129,6 +130,72 @@ def _beside(pairs: DataFrame, table: DataFrame, value: str) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", "of_a", "of_b")
 
 
+def _to_best_leader(buckets: DataFrame) -> DataFrame:
+    """Each document with the leader that it shares most buckets with."""
+    leaders = buckets.groupBy("band", "value").agg(
+        F.max_by("doc_id", F.struct("weight", -F.col("doc_id"))).alias("leader"))
+    shared = (buckets.join(leaders, ["band", "value"]).where("doc_id <> leader")
+              .groupBy("doc_id", "leader").agg(F.count("*").alias("bands")))
+    best = F.max_by("leader", F.struct("bands", -F.col("leader")))
+    return shared.groupBy(F.col("doc_id").alias("a")).agg(best.alias("b"))
+
+
+def _split_buckets(buckets: DataFrame, found: DataFrame) -> DataFrame:
+    """The buckets whose documents lie in several components, with these."""
+    placed = buckets.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
+        "component", F.coalesce("component", "doc_id"))
+    split = placed.groupBy("band", "value").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    return placed.join(split.where("low < high").select("band", "value"), ["band", "value"])
+
+
+def _to_leaders(apart: DataFrame) -> DataFrame:
+    """Documents of each bucket with up to ``LEADERS`` others of other components."""
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(LEADERS))
+    leaders = apart.groupBy("band", "value", slot.alias("slot")).agg(
+        F.max(F.struct("weight", "doc_id", "component")).alias("leader"))
+    return (apart.join(leaders, ["band", "value"]).where(F.col("component") != F.col("leader.component"))
+            .select(F.col("doc_id").alias("a"), F.col("leader.doc_id").alias("b")).distinct())
+
+
+def _single_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for doc_id, own in zip(batch.column(0).to_pylist(), batch.column(1)):
+            own = np.frombuffer(own.as_buffer(), np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(own), doc_id)), pa.array(np.full(len(own), len(own))),
+                                              pa.array(own)], ["doc_id", "n", "shingle"])
+
+
+def _rarest_shingles(shingles: DataFrame, percent: int) -> DataFrame:
+    """Those of each document's rarest shingles of which a linked document must share one.
+
+    ``place`` numbers a document's shingles from the rarest, from 0. A linked
+    document lacks at most 100 - ``percent`` in 100 of them. Shingles that no
+    other document has come first and need no row.
+    """
+    common = shingles.groupBy("shingle").agg(F.count("*").alias("documents")).where("documents > 1")
+    own = Window.partitionBy("doc_id")
+    found = (shingles.join(common, "shingle").withColumn("found", F.count("*").over(own))
+             .withColumn("turn", F.row_number().over(own.orderBy("documents", "shingle"))))
+    return (found.withColumn("place", F.col("n") - F.col("found") + F.col("turn") - 1)
+            .where(100 * F.col("place") <= (100 - percent) * F.col("n")).select("doc_id", "n", "shingle", "place"))
+
+
+def _sharing_rare_shingles(rare: DataFrame, percent: int) -> DataFrame:
+    """Pairs of different components that may be linked, by their first common shingle.
+
+    The smaller set of a pair needs fewer of its rare shingles. What follows
+    the first common one bounds the intersection, so texts that are only
+    somewhat alike make no pair, however many of them there are.
+    """
+    side = lambda end: rare.select("shingle", *(F.col(c).alias(f"{c}_{end}") for c in ("doc_id", "n", "place", "component")))
+    small = side("a").where((100 + percent) * F.col("place_a") <= (100 - percent) * F.col("n_a"))
+    rest = F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b"))
+    possible = (F.struct("n_a", "doc_id_a") < F.struct(F.col("n_b").alias("n_a"), F.col("doc_id_b").alias("doc_id_a"))) & (
+        F.col("component_a") != F.col("component_b")) & ((100 + percent) * rest >= percent * (F.col("n_a") + F.col("n_b")))
+    return (small.join(side("b").withColumnRenamed("shingle", "_shingle"), (F.col("shingle") == F.col("_shingle")) & possible)
+            .select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct())
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose word shingles overlap by ``percent`` or more.
 
@@ -138,10 +205,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     and ``kept`` (whether the document is that one). Null, empty and blank
     texts have no shingles and are linked with nothing.
 
-    Documents with equal sets are merged first. In every band bucket each
-    document is paired with one leader; only buckets whose documents then
-    still lie in several components compare these with each other. Pairs pass
-    a comparison of all minima, then one of the full sets.
+    Documents with equal sets are merged first. Each document is compared with
+    the most typical one of its band buckets, then with up to ``LEADERS`` of
+    each bucket that still holds several components. What stays apart is
+    compared where rare shingles allow a link, which misses none. Pairs pass a
+    comparison of all minima, then one of the full sets.
     """
     work = Workspace(docs.sparkSession, "near_duplicates")
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
@@ -154,11 +222,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
                          .select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("first")))
     distinct = sketches.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
     keys = distinct.select("doc_id", F.posexplode("bands").alias("band", "value"))
-    leaders = keys.groupBy("band", "value").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
-    buckets = work.store(keys.join(leaders.where("leader < last").drop("last"), ["band", "value"]))
-
-    shared = buckets.where("doc_id <> leader").groupBy("doc_id", "leader").agg(F.count("*").alias("bands"))
-    best = shared.groupBy("doc_id").agg(F.max_by("leader", F.struct("bands", -F.col("leader"))).alias("leader"))
+    sizes = keys.groupBy("band", "value").agg(F.count("*").alias("size")).where("size > 1")
+    shared = work.store(keys.join(sizes, ["band", "value"]))
+    # A text whose buckets are full is typical of its group, so it leads well.
+    weights = shared.groupBy("doc_id").agg(F.sum("size").alias("weight"))
+    buckets = work.store(shared.join(weights, "doc_id").drop("size"))
+    work.drop(shared)
     involved = buckets.select("doc_id").distinct()
     minima = work.store(sketches.select("doc_id", "minima").join(involved, "doc_id", "left_semi"))
     sets = work.store(texts.join(involved, "doc_id", "left_semi")
@@ -168,16 +237,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         close = _beside(pairs, minima, "minima").mapInArrow(_alike(percent / 100 - LEAST_ESTIMATE_GAP), "a long, b long")
         return work.store(_beside(close, sets, "shingles").mapInArrow(_linked(percent), "a long, b long"))
 
-    links = confirm(best.select(F.col("doc_id").alias("a"), F.col("leader").alias("b")))
+    links = confirm(_to_best_leader(buckets))
     found = connected_components(work, links)
-    placed = work.store(buckets.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-                        .select("band", "value", "doc_id", F.coalesce("component", "doc_id").alias("component")))
-    split = placed.groupBy("band", "value").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    apart = placed.join(split.where("low < high").select("band", "value"), ["band", "value"])
-    left = apart.select("band", "value", F.col("doc_id").alias("a"), F.col("component").alias("_a"))
-    right = apart.select("band", "value", F.col("doc_id").alias("b"), F.col("component").alias("_b"))
-    across = left.join(right, ["band", "value"]).where("_a < _b").select("a", "b").distinct()
-    links = links.unionByName(confirm(across))
+    links = links.unionByName(confirm(_to_leaders(_split_buckets(buckets, found))))
+    found = connected_components(work, links)
+    apart = work.store(_split_buckets(buckets, found).select("doc_id", "component").distinct())
+    shingles = sets.join(apart, "doc_id", "left_semi").mapInArrow(_single_shingles, "doc_id long, n long, shingle long")
+    rare = work.store(_rarest_shingles(shingles, percent).join(apart, "doc_id"))
+    links = links.unionByName(confirm(_sharing_rare_shingles(rare, percent)))
     found = connected_components(work, links)
     return work.finish(
         members.join(found.withColumnRenamed("node", "first"), "first", "left")
