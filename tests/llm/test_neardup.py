@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from thermopile.llm.neardup import near_duplicates
+from thermopile.llm.neardup import keep_one_of_each, near_duplicates
 
 
 def _shingles(text: str) -> set[tuple[str, ...]]:
@@ -31,3 +31,12 @@ def test_copies_on_both_sides_of_the_threshold_are_grouped_exactly(spark):
     got = near_duplicates(spark.createDataFrame(texts, "doc_id long, text string")).collect()
     assert len(set(component)) > 10
     assert {r.doc_id: r.component_id for r in got} == dict(enumerate(component))
+
+
+def test_one_row_stays_of_copies_with_shared_or_missing_ids(spark):
+    write = lambda name: " ".join(f"{name}{k}" for k in range(100))
+    a, b, c, d = map(write, "abcd")
+    rows = [(1, a), (1, a), (1, a), (None, b), (None, b), (2, c), (3, c + " more"), (3, d), (None, d), (4, None), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = [tuple(r) for r in keep_one_of_each(docs).collect()]
+    assert sorted(got, key=str) == sorted([(1, a), (None, b), (2, c), (3, d), (4, None), (None, "")], key=str)

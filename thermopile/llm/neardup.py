@@ -253,9 +253,21 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` without near duplicates of a smaller ``doc_id``.
+    """One row of each group of near duplicates in ``docs``.
 
-    Rows without ``doc_id`` cannot be grouped and stay.
+    The row with the smallest ``doc_id`` stays. Every row counts, also without
+    an id or with one that other texts have: rows are told apart by a hash of
+    id and text, and of rows that agree in both only one goes on.
     """
-    dropped = near_duplicates(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    work = Workspace(docs.sparkSession, "keep_one_of_each")
+    keyed = docs.withColumn("_key", F.xxhash64(F.col("doc_id").isNull(), "doc_id", F.col("text").isNull(), "text"))
+    repeated = work.store(keyed.groupBy("_key").agg(F.count("*").alias("n")).where("n > 1").select("_key"))
+    firsts = work.store(keyed.join(repeated, "_key", "left_semi").groupBy("_key").agg(
+        F.first(F.struct(*docs.columns)).alias("row")).select("row.*", "_key"))
+    rows = keyed.join(repeated, "_key", "left_anti").select(*docs.columns, "_key").unionByName(firsts)
+    found = near_duplicates(rows.select(F.col("_key").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("_key"), "component_id")
+    smallest = F.min_by("_key", F.struct(F.col("doc_id").isNull(), "doc_id", "_key"))
+    kept = found.join(rows.select("_key", "doc_id"), "_key").groupBy("component_id").agg(smallest.alias("_key"))
+    dropped = work.store(found.join(kept, "_key", "left_anti").select("_key"))
+    return rows.join(dropped, "_key", "left_anti").select(*docs.columns)
