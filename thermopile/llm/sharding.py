@@ -35,6 +35,30 @@ def _loads(cells: DataFrame, shards: int) -> np.ndarray:
     return loads
 
 
+def _wishes(cells: DataFrame, room: np.ndarray, only_free: bool) -> DataFrame:
+    """The cells whose rows want to move, each with its ``target``.
+
+    With ``only_free``, only shards with room attract rows. A split group then
+    goes as a whole to its largest part there or, if that shard lacks the
+    places, to the one with most room; only a group that fits nowhere moves
+    in parts, from the smaller to the largest.
+    """
+    shard, place = F.col("shard"), F.struct("n", (-F.col("shard")).alias("low"))
+    places = F.array(*(F.lit(int(n)) for n in room))
+    free = F.get(places, shard) > 0 if only_free else F.lit(True)
+    best = cells.groupBy("group").agg(F.sum("n").alias("members"), F.max(F.when(free, place)).alias("best")).withColumn(
+        "target", -F.col("best.low"))
+    whole = F.lit(False)
+    if only_free:
+        fits = F.coalesce(F.col("members") - F.col("best.n") <= F.get(places, "target"), F.lit(False))
+        elsewhere = ~fits & (F.col("members") <= int(room.max()))
+        best = best.select("group", "members", "best", (fits | elsewhere).alias("whole"),
+                           F.when(elsewhere, int(room.argmax())).otherwise(F.col("target")).alias("target"))
+        whole = F.col("whole")
+    split = (F.col("n") < F.col("members")) & (shard != F.col("target"))
+    return cells.join(best, "group").where(split & (whole | (place < F.col("best")))).select(*cells.columns, "target")
+
+
 def balanced_shards(docs: DataFrame, link: str, shards: int = SHARDS) -> DataFrame:
     """Deal the rows of ``docs`` into shards whose sizes differ by one row at most.
 
@@ -44,8 +68,8 @@ def balanced_shards(docs: DataFrame, link: str, shards: int = SHARDS) -> DataFra
     round the rows of a group want to join the shard that holds most of the
     group, and move as far as quotas allow, until no move is left. Every
     other round only shards with room attract rows, so a group larger than a
-    shard gathers in few shards. Rows that are linked with none then fill the
-    free places.
+    shard gathers in few shards, and smaller ones leave full shards for free
+    places. Rows that are linked with none then fill the rest.
 
     Linked rows in the same shard are alike, so rounds work on their numbers:
     at most one count for each group and shard. Rows without a link value are
@@ -66,11 +90,7 @@ def balanced_shards(docs: DataFrame, link: str, shards: int = SHARDS) -> DataFra
     idle = False
     for turn in range(MOST_ROUNDS):
         room = capacity - _loads(cells, shards)
-        attractive = [s for s in range(shards) if room[s] or turn % 2 == 0]
-        best = cells.where(F.col("shard").isin(attractive)).groupBy("group").agg(
-            F.max(F.struct("n", -F.col("shard"))).alias("best"))
-        behind = F.struct("n", -F.col("shard")) < F.col("best")
-        wanted = cells.join(best, "group").where(behind).withColumn("target", -F.col("best")["col2"]).drop("best")
+        wanted = _wishes(cells, room, turn % 2 == 1)
         moves = lay_out(work, wanted, F.col("shard"), F.col("target"), F.col("group"), sums=("n",))
         pairs = moves.groupBy("shard", "target").agg(F.sum("n").alias("wish"), F.min("n_before").alias("_start"))
         wishes = np.zeros((shards, shards), np.int64)
