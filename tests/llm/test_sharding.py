@@ -26,3 +26,7 @@ def test_pair_leaves_a_shard_that_a_large_group_fills(spark):
     links = ["pair", None, "pair"] + ["hot"] * 15 + [None] * 18
     groups = _shards_of_groups(spark, links, 3)
     assert len(groups["pair"]) == 1 and len(groups["hot"]) == 2
+
+
+def test_large_group_gathers_in_as_few_shards_as_can_hold_it(spark):
+    assert len(_shards_of_groups(spark, ["hot"] * 42 + [None] * 6, 8)["hot"]) == 7

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from thermopile.llm.work import Workspace, lay_out
 
 SHARDS = 16
-MOST_ROUNDS = 8
 
 
 def _quotas(wishes: np.ndarray, room: np.ndarray) -> np.ndarray:
@@ -88,7 +87,8 @@ def balanced_shards(docs: DataFrame, link: str, shards: int = SHARDS) -> DataFra
     cells = work.store(rows.join(groups, rows[link] == groups["_group"]).groupBy(F.col("_group").alias("group"), F.col("_first").alias("shard"))
                        .agg(F.count("*").alias("n")))
     idle = False
-    for turn in range(MOST_ROUNDS):
+    # A group of all rows fills one shard in every other round.
+    for turn in range(2 * shards + 2):
         room = capacity - _loads(cells, shards)
         wanted = _wishes(cells, room, turn % 2 == 1)
         moves = lay_out(work, wanted, F.col("shard"), F.col("target"), F.col("group"), sums=("n",))
