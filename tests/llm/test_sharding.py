@@ -6,6 +6,7 @@ import collections
 
 from pyspark.sql import functions as F
 
+from thermopile.llm.jobs import document_shards
 from thermopile.llm.sharding import balanced_shards
 
 
@@ -30,3 +31,11 @@ def test_pair_leaves_a_shard_that_a_large_group_fills(spark):
 
 def test_large_group_gathers_in_as_few_shards_as_can_hold_it(spark):
     assert len(_shards_of_groups(spark, ["hot"] * 42 + [None] * 6, 8)["hot"]) == 7
+
+
+def test_empty_texts_count_as_copies(spark, tmp_path):
+    texts = [None, "", None, ""] + [f"text {k}" for k in range(92)]
+    rows = [(k, text, "en", "a", len(text or "")) for k, text in enumerate(texts)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(
+        f"{tmp_path}/documents.parquet")
+    assert len({r.shard for r in document_shards(spark, str(tmp_path)).where("size = 1").collect()}) == 1

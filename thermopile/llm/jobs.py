@@ -54,8 +54,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     docs = read_table(spark, data_dir, "documents").select(
         "doc_id", (F.octet_length(text).cast("long") + 1).alias("size"), F.crc32(text).alias("text_crc32"),
-        F.concat_ws(" ", F.xxhash64("text"), F.crc32("text"), F.octet_length("text")).alias("copy_of"))
-    docs = docs.withColumn("copy_of", F.when(F.col("size") > 1, F.col("copy_of")))
+        F.concat_ws(" ", F.xxhash64(text), F.crc32(text), F.octet_length(text)).alias("copy_of"))
     return sharding.balanced_shards(docs, "copy_of").select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
