@@ -7,6 +7,10 @@ the 32-byte substring with the smallest hash. Equal passages have equal
 anchors, so only stretches whose anchor occurs twice or more can hold a
 repeated passage, and each anchor can be dealt to a shard of its own. The
 suffix array of a shard then decides exactly which passages repeat.
+
+At the edges of a passage that very many texts share, each text adds another
+stretch to the same anchor. The stretches of such a crowded anchor are not
+gathered: their passages are counted by hash, which spreads over all tasks.
 """
 
 from __future__ import annotations
@@ -25,6 +29,9 @@ from thermopile.llm.words import Block, prefix_hashes, span_hashes, text_blocks
 PASSAGE_BYTES = 200
 ANCHOR_BYTES = 32
 SHARD_BYTES = 1 << 19
+# Anchors with more bytes of stretches than this are crowded. The suffix array
+# of so much text takes some 100 MB.
+CROWDED_BYTES = 1 << 21
 # A byte that no UTF-8 text holds stands for NUL, which parts the stretches.
 NUL_STAND_IN = 0xFF
 # The low bits of a hash give way to its place, so that the first of several
@@ -141,6 +148,36 @@ def _search_shards(length: int):
     return searched
 
 
+def _hash_passages(length: int):
+    """The hash of every passage in the wanted stretches of a text."""
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text, wanted in zip(batch.column(0), batch.column(1)):
+                sums = prefix_hashes(np.frombuffer(text.as_py().encode(), np.uint8))
+                anchor, content, copies, start, end = (
+                    wanted.values.field(name).to_numpy() for name in ("anchor", "content", "copies", "start", "end"))
+                count = end - start - length + 1
+                at = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+                first = at + np.repeat(start, count)
+                yield pa.RecordBatch.from_arrays(
+                    [*(pa.array(np.repeat(x, count)) for x in (anchor, content, copies)), pa.array(at),
+                     pa.array(span_hashes(sums, first, first + length).view(np.int64))],
+                    ["anchor", "content", "copies", "at", "passage"])
+    return hashed
+
+
+def _count_passages(work: Workspace, once: DataFrame, length: int) -> DataFrame:
+    """Runs of repeated passages in the stretches of crowded anchors."""
+    hashed = work.store(once.mapInArrow(
+        _hash_passages(length), "anchor long, content long, copies long, at long, passage long"))
+    repeated = hashed.groupBy("anchor", "passage").agg(F.sum("copies").alias("n")).where("n > 1").drop("n")
+    places = hashed.join(repeated, ["anchor", "passage"]).groupBy("content").agg(F.sort_array(F.collect_set("at")).alias("at"))
+    apart = lambda step: lambda x, i: F.coalesce(F.abs(F.get("at", i + step) - x) > 1, F.lit(True))
+    runs = F.arrays_zip(F.filter("at", apart(-1)).alias("first"), F.filter("at", apart(1)).alias("last"))
+    return places.select("content", F.explode(runs).alias("run")).select(
+        "content", F.col("run.first").alias("run_start"), (F.col("run.last") + length).alias("run_end"))
+
+
 def _without_runs(whole_characters: bool) -> Callable[..., Column]:
     """Cut runs out of texts; the rest is a string or, in full, binary."""
     def cut(text: pa.Array, runs: pa.Array) -> pa.Array:
@@ -186,20 +223,25 @@ def cut_repeated_passages(docs: DataFrame, length: int = PASSAGE_BYTES,
     texts = keyed.select("id", "digest", F.col("row.text").alias("text"))
     found = work.store(texts.where("text is not null").mapInArrow(
         _find_stretches(length), "id long, digest long, anchor long, content long, size long, starts array<long>"))
-    shared = found.groupBy("anchor").agg(F.sum(F.size("starts")).alias("n")).where("n > 1").select("anchor")
+    shared = found.groupBy("anchor").agg(F.sum(F.size("starts")).alias("n"), F.sum("size").alias("bytes")).where(
+        "n > 1").select("anchor", (F.col("bytes") > CROWDED_BYTES).alias("crowded"))
     stretches = work.store(found.join(shared, "anchor"))
     work.drop(found)
     # One stretch stands for all equal ones, taken from the smallest document.
-    distinct = stretches.groupBy("content", "anchor").agg(
+    distinct = stretches.groupBy("content", "anchor", "crowded").agg(
         F.sum(F.size("starts")).alias("copies"),
         F.min(F.struct("id", "digest", F.get("starts", F.lit(0)).alias("start"), "size")).alias("at"))
-    wanted = distinct.groupBy("at.id", "at.digest").agg(F.collect_list(F.struct(
-        "anchor", "content", "copies", "at.start", (F.col("at.start") + F.col("at.size")).alias("end"))).alias("wanted"))
-    # A row that occurs several times is cut once.
-    once = texts.join(wanted, ["id", "digest"]).select("text", "wanted")
-    shards = (once.mapInArrow(_cut_out, "anchor long, content long, copies long, bytes binary")
+
+    def texts_of(stretches: DataFrame) -> DataFrame:
+        wanted = stretches.groupBy("at.id", "at.digest").agg(F.collect_list(F.struct(
+            "anchor", "content", "copies", "at.start", (F.col("at.start") + F.col("at.size")).alias("end"))).alias("wanted"))
+        return texts.join(wanted, ["id", "digest"]).select("text", "wanted")
+
+    shards = (texts_of(distinct.where("not crowded")).mapInArrow(_cut_out, "anchor long, content long, copies long, bytes binary")
               .repartition("anchor").sortWithinPartitions("anchor"))
     runs = shards.mapInArrow(_search_shards(length), "content long, run_start long, run_end long")
+    if not stretches.where("crowded").isEmpty():
+        runs = runs.unionByName(_count_passages(work, texts_of(distinct.where("crowded")), length))
     places = stretches.join(runs, "content").withColumn("start", F.explode("starts"))
     places = places.groupBy("id", "digest").agg(F.collect_set(F.struct(
         (F.col("start") + F.col("run_start")).alias("a"), (F.col("start") + F.col("run_end")).alias("b"))).alias("runs"))
