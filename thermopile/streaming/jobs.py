@@ -48,10 +48,10 @@ def line_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1)
 
 def start_lines_city_summary(spark: SparkSession, source_dir: str, checkpoint_dir: str,
                              output_dir: str, available_now: bool = True,
-                             name: str | None = None) -> StreamingQuery:
+                             name: str | None = None, files_per_batch: int = 1) -> StreamingQuery:
     """Maintain the per-city summary of arriving lines; redelivered lines count once."""
     fields = L.line_fields("line")
-    readings = (line_stream(spark, source_dir)
+    readings = (line_stream(spark, source_dir, files_per_batch)
                 .dropDuplicates(["file_name", "line_no"])
                 .select(fields["status"].alias("status"), fields["city"].alias("city"),
                         fields["temp"].alias("temp"))
@@ -69,14 +69,14 @@ def read_lines_city_summary(spark: SparkSession, output_dir: str) -> DataFrame:
 
 def start_hourly_reading_counts(spark: SparkSession, source_dir: str, checkpoint_dir: str,
                                 output_dir: str, available_now: bool = True,
-                                name: str | None = None) -> StreamingQuery:
+                                name: str | None = None, files_per_batch: int = 1) -> StreamingQuery:
     """Count valid and malformed lines per file and arrival hour as files stream in.
 
     Late files are not dropped: there is no watermark, so the counts of every
     hour stay open and the final result covers every line.
     """
     fields = L.line_fields("line")
-    lines = (line_stream(spark, source_dir)
+    lines = (line_stream(spark, source_dir, files_per_batch)
              .dropDuplicates(["file_name", "line_no"])
              .select(F.expr(HOUR_OF_ARRIVAL).alias("window_start"), "file_name",
                      fields["status"].alias("status")))
