@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermopile.llm import classifier, mixing, neardup, packing, passages, quality, sharding, warc
+from thermopile.llm import classifier, infill, mixing, neardup, packing, passages, quality, sharding, toxicity, warc
 from thermopile.sources.tables import read_table
 
 DIGEST_SHINGLE_WORDS = 4
@@ -70,3 +70,20 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """A learned quality score for every document, from heuristics without labels."""
     return classifier.score_quality(read_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
+
+
+def infill_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document rearranged to fill in its middle, and of the text restored from that."""
+    found = infill.fill_in_middle(read_table(spark, data_dir, "documents").select("doc_id", "text")).select(
+        "doc_id", "infill.*")
+    return found.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+                        F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(infill.restored_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A learned toxicity score for every document; a fifth of the labels is held out."""
+    held_out = (F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 5 == 0).alias("held_out")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", held_out)
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    return toxicity.score_toxicity(docs, labels).drop("text")

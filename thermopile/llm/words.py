@@ -93,9 +93,9 @@ class Words:
     text: np.ndarray
 
 
-def find_words(block: Block) -> Words:
-    """Maximal runs of bytes other than ASCII white space, within each text."""
-    letter = IS_LETTER[block.data]
+def find_words(block: Block, is_letter: np.ndarray = IS_LETTER) -> Words:
+    """Maximal runs of letters, by default all but ASCII white space, within each text."""
+    letter = is_letter[block.data]
     edge = np.zeros(len(letter) + 1, bool)
     edge[block.bounds] = True
     change = np.ones(len(letter) + 1, bool)
