@@ -138,6 +138,17 @@ def test_packed_sequences(docs, no_docs):
     assert packing.packed_sequences(no_docs, TOKENIZER).count() == 0
 
 
+def test_control_tokens_in_other_case_are_plain_text(spark):
+    from tokenizers import Tokenizer
+    tokenizer = Tokenizer.from_file(TOKENIZER)
+    # Made up: texts that hold the name of a control token.
+    texts = ["A <|ENDOFTEXT|> b", "<|EndOfText|>.", "x<|endoftext|> Y.", "plain A b."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    for r in packing.cut_into_pieces(docs, TOKENIZER, keep_ids=True).collect():
+        ids = tokenizer.encode(texts[r.doc_id], add_special_tokens=False).ids + [1]
+        assert np.frombuffer(r.ids, "<u2").tolist() == ids
+
+
 def test_packing_plan_fills_sequences():
     draw = np.random.default_rng(3)
     lengths = np.clip(draw.lognormal(6.3, 1.1, 20_000).astype(int), 1, 4096)

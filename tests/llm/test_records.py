@@ -49,3 +49,16 @@ def test_normaliser_reads_streams_of_any_number_of_members(spark, tmp_path):
     path.write_bytes(gzip.compress(record(bodies[0]) + record(bodies[1])) + gzip.compress(record(bodies[2])))
     index = warc.normalise_archives(spark.createDataFrame([(f"file://{path}",)], "path string"))
     assert sorted(bytes(r.payload) for r in warc.read_records(index).collect()) == sorted(bodies)
+
+
+def test_archives_from_elsewhere_are_read_by_several_tasks(spark, tmp_path):
+    # Made up: small archives as other tools write them, with a record about the archive itself.
+    record = lambda kind, body: (f"WARC/1.0\r\nWARC-Type: {kind}\r\nContent-Length: {len(body)}\r\n\r\n".encode() + body + b"\r\n\r\n")
+    paths = []
+    for k in range(12):
+        paths.append(f"file://{tmp_path}/{k}.warc.gz")
+        (tmp_path / f"{k}.warc.gz").write_bytes(gzip.compress(record("warcinfo", b"software: x") + record("response", b"page %d" % k)))
+    index = warc.normalise_archives(spark.createDataFrame([(p,) for p in paths], "path string").coalesce(1))
+    assert sorted(bytes(r.payload) for r in warc.read_records(index).collect()) == sorted(b"page %d" % k for k in range(12))
+    written = {name.split("/")[-1] for name in index.inputFiles()}
+    assert len(written) > 3

@@ -152,6 +152,7 @@ def _encoder(tokenizer_path: str) -> Callable[[list[bytes]], list[bytes]]:
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(tokenizer_path)
     known: dict[bytes, bytes] = {}
+    controls = [token.content.encode() for token in tokenizer.get_added_tokens_decoder().values()]
     ids_of = lambda text: np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
     mark, stops = ids_of(WORD_MARK), {ord(stop): ids_of(stop).tobytes() for stop in ".,"}
 
@@ -161,10 +162,15 @@ def _encoder(tokenizer_path: str) -> Callable[[list[bytes]], list[bytes]]:
         data, ends = ids.tobytes(), (4 * np.append(cuts, len(ids))).tolist()
         known.update(zip(words, map(data.__getitem__, map(slice, [0, *(end + 4 for end in ends[:-1])], ends))))
 
+    def lowered(text: bytes) -> bytes:
+        """Lower case, which the ids ignore, unless that would write a control token."""
+        lower = text.lower()
+        return text if any(token in lower for token in controls) else lower
+
     def encode(texts: list[bytes]) -> list[bytes]:
         if len(known) > KNOWN_WORDS:
             known.clear()
-        split = [text.lower().split() for text in texts]
+        split = [lowered(text).split() for text in texts]
         fresh = set().union(*split).difference(known)
         # A full stop or comma after a letter is a token of its own.
         ended = [word for word in fresh if word[-1] in b".," and word[-2:-1].isalpha()]

@@ -14,6 +14,7 @@ import json
 import uuid
 import zlib
 from collections.abc import Iterator
+from datetime import datetime, timezone
 
 import pyarrow as pa
 from pyarrow import fs
@@ -25,6 +26,8 @@ from thermopile.llm.work import Workspace
 LEAST_REVISIT_BYTES = 1000
 CHUNK = 1 << 20
 GZIP = 31
+# What a revisit states about the record it refers to, as named by the format.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD_SCHEMA = "path string, offset long, length long"
 
 
@@ -38,6 +41,7 @@ def _record(page_id: int | None, url: str | None, payload: bytes, refers_to: int
     """One WARC record; a revisit states its payload's size and digest but not its bytes."""
     kind = "response" if refers_to is None else "revisit"
     fields = {"WARC-Type": kind, "WARC-Record-ID": f"<urn:uuid:{uuid.uuid4()}>",
+              "WARC-Date": datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ"),
               "WARC-Target-URI": " ".join((url or "").split()),
               "WARC-Payload-Digest": f"sha1:{hashlib.sha1(payload).hexdigest()}",
               "X-Payload-Length": len(payload)}
@@ -45,6 +49,7 @@ def _record(page_id: int | None, url: str | None, payload: bytes, refers_to: int
         fields["X-Page-ID"] = page_id
     if refers_to is not None:
         fields["X-Refers-To-Page"] = refers_to
+        fields["WARC-Profile"] = SAME_PAYLOAD
         payload = b""
     fields["Content-Length"] = len(payload)
     head = "WARC/1.1\r\n" + "".join(f"{k}: {v}\r\n" for k, v in fields.items()) + "\r\n"
@@ -135,10 +140,12 @@ def normalise_archives(archives: DataFrame) -> DataFrame:
     ``archives`` has one ``path`` for each file; any number of members per
     file is read. Beside each new file lies its index, one JSON line with
     offset and length for each record. Returns the same index as a stored
-    table with the new ``path``.
+    table with the new ``path``. Archives are dealt to as many tasks as there
+    are archives: their paths are short, so Spark would merge them into one.
     """
     work = Workspace(archives.sparkSession, "archive_index")
-    return work.store(archives.select("path").repartition("path").mapInArrow(_normalise, RECORD_SCHEMA))
+    paths = archives.select("path")
+    return work.store(paths.repartition(max(paths.count(), 1)).mapInArrow(_normalise, RECORD_SCHEMA))
 
 
 def archive_pages(pages: DataFrame) -> DataFrame:
@@ -172,11 +179,13 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 files = {path: system.open_input_file(place)}
             head, _, body = zlib.decompress(files[path].read_at(length, offset), GZIP).partition(b"\r\n\r\n")
             fields = _fields(head)
+            if fields["warc-type"] not in ("response", "revisit"):
+                continue
             number = lambda name: int(fields[name]) if name in fields else None
             full = fields["warc-type"] == "response"
             payload = body[:-4]
             rows.append((number("x-page-id"), len(payload) if full else number("x-payload-length"),
-                         hashlib.sha1(payload).hexdigest() if full else fields["warc-payload-digest"].removeprefix("sha1:"),
+                         hashlib.sha1(payload).hexdigest() if full else fields.get("warc-payload-digest", "").removeprefix("sha1:"),
                          fields["warc-type"], number("x-refers-to-page"), payload if full else None))
         kinds = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.binary()]
         names = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload"]
@@ -184,6 +193,9 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def read_records(index: DataFrame) -> DataFrame:
-    """The records that an index points to; revisits have no ``payload``."""
+    """The pages among the records that an index points to; revisits have no ``payload``.
+
+    Records of other kinds, such as requests and notes on the archive, are passed over.
+    """
     return index.select("path", "offset", "length").mapInArrow(
         _read, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary")

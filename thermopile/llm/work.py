@@ -32,6 +32,8 @@ class Workspace:
         self.count += 1
         path = f"{self.root}/{self.count:04d}"
         df.write.parquet(path)
+        # Spark deletes the shuffle files of finished jobs once the driver has collected their plans.
+        self.spark.sparkContext._jvm.System.gc()
         stored = self.spark.read.schema(df.schema).parquet(path)
         self.paths[id(stored)] = path
         return stored
