@@ -242,6 +242,7 @@ def cut_repeated_passages(docs: DataFrame, length: int = PASSAGE_BYTES,
     runs = shards.mapInArrow(_search_shards(length), "content long, run_start long, run_end long")
     if not stretches.where("crowded").isEmpty():
         runs = runs.unionByName(_count_passages(work, texts_of(distinct.where("crowded")), length))
+    runs = work.store(runs)
     places = stretches.join(runs, "content").withColumn("start", F.explode("starts"))
     places = places.groupBy("id", "digest").agg(F.collect_set(F.struct(
         (F.col("start") + F.col("run_start")).alias("a"), (F.col("start") + F.col("run_end")).alias("b"))).alias("runs"))
