@@ -11,77 +11,66 @@ either side left without a partner. Nulls equal nulls.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
+
+from thermopile.operators.pairing import largest_pairing
 
 TOLERANCE = 1.5e-8
+# Keeps 1 and other round numbers off the edges of the grid.
+GRID_SHIFT = 0.3127
 
 
 def _exact_unmatched(a: DataFrame, b: DataFrame) -> int:
     return a.exceptAll(b).count() + b.exceptAll(a).count()
 
 
+def _cells(value: Column, rel: float, columns: int, near: bool) -> Column:
+    """The cells of a logarithmic grid that hold ``value``, or with ``near`` any number within ``rel`` of it.
+
+    Cells grow with the number of ``columns``, so that few rows lie near the
+    edge of one in any column.
+    """
+    reach = -math.log1p(-rel) * 1.001 + 1e-12
+    width = 8 * columns * reach
+    at = F.log(F.abs(value)) / width + GRID_SHIFT
+    special = F.when(value.isNull(), 0).when(F.isnan(value), 1).when(value == 0, 2).when(F.abs(value) == math.inf, 3)
+    cell = lambda shift: F.coalesce(special, 4 + 2 * F.floor(at + shift) + (value < 0).cast("long")).cast("long")
+    return F.array_distinct(F.array(cell(-reach / width), cell(reach / width))) if near else F.array(cell(0.0))
+
+
 def _tolerant_unmatched(a: DataFrame, b: DataFrame, rel: float) -> int:
-    """Unpaired rows when numbers may differ by ``rel`` relative error.
-
-    Both sides are reduced to distinct rows with multiplicities. Candidate
-    partners must agree exactly on text columns and fall in the same or a
-    neighbouring bucket of the first numeric column (bucket width far above
-    the tolerance), then pass the tolerance test on every numeric column.
-    Each pair of distinct rows matches as many rows as the smaller side holds,
-    and no distinct row pairs more often than it occurs. The count is exact
-    when every distinct row has at most one partner on at least one side (as
-    in a text round trip, where a value reads back as itself).
+    """Rows left over in the largest pairing when numbers may differ by ``rel`` relative error.
+
+    Both sides are reduced to distinct rows that know how often they occur.
+    Partners agree in all other columns and lie in the same or a neighbouring
+    cell of a grid over the numeric columns, whatever their size.
     """
-    numeric = [f.name for f in a.schema.fields
-               if f.dataType.typeName() in ("double", "float", "integer", "long", "short", "decimal")]
-    text = [c for c in a.columns if c not in numeric]
-    ca = a.groupBy(*a.columns).agg(F.count(F.lit(1)).alias("_n"))
-    cb = b.groupBy(*b.columns).agg(F.count(F.lit(1)).alias("_n"))
-    la = ca.select(*[F.col(c).alias(f"a_{c}") for c in a.columns], F.col("_n").alias("_na"))
-    lb = cb.select(*[F.col(c).alias(f"b_{c}") for c in a.columns], F.col("_n").alias("_nb"))
-    cond = [F.col(f"a_{c}").eqNullSafe(F.col(f"b_{c}")) for c in text]
-    if numeric:
-        first = numeric[0]
-        width = 1e-3
-        la = la.withColumn("_bucket", F.floor(F.col(f"a_{first}") / F.lit(width)))
-        lb = lb.withColumn("_bucket_b", F.explode(F.array_distinct(F.array(
-            *[F.floor(F.col(f"b_{first}") / F.lit(width)) + F.lit(d) for d in (-1, 0, 1)]))))
-        cond.append(F.col("_bucket").eqNullSafe(F.col("_bucket_b")))
-    if not cond:
-        # Tables without columns: every row pairs with any row of the other side.
-        total_a = ca.agg(F.sum("_n")).collect()[0][0] or 0
-        total_b = cb.agg(F.sum("_n")).collect()[0][0] or 0
-        return int(abs(total_a - total_b))
-    joined = la.join(lb, cond)
-    for c in numeric:
-        x, y = F.col(f"a_{c}"), F.col(f"b_{c}")
-        ok = (x.isNull() & y.isNull()) | (
-            x.isNotNull() & y.isNotNull()
-            & ((x == y) | (F.abs(x - y) <= F.lit(rel) * F.greatest(F.abs(x), F.abs(y)))))
-        joined = joined.where(ok)
-    pair = F.least("_na", "_nb")
-    a_cols = [f"a_{c}" for c in a.columns]
-    b_cols = [f"b_{c}" for c in a.columns]
-    zero = F.lit(0).cast("bigint")
-
-    def parts(pa: Column, pb: Column, ta: Column, tb: Column) -> list[Column]:
-        return [pa.alias("_pa"), pb.alias("_pb"), ta.alias("_ta"), tb.alias("_tb")]
-
-    # No row can pair more often than it occurs: cap each distinct row's
-    # pairings at its multiplicity, on either side, and take the smaller
-    # total. Totals and both capped sums come from one aggregate.
-    from_a = (joined.groupBy(*a_cols, "_na").agg(F.sum(pair).alias("_s"))
-              .select(*parts(F.least("_s", "_na"), zero, zero, zero)))
-    from_b = (joined.groupBy(*b_cols, "_nb").agg(F.sum(pair).alias("_s"))
-              .select(*parts(zero, F.least("_s", "_nb"), zero, zero)))
-    rows_a = ca.select(*parts(zero, zero, F.col("_n"), zero))
-    rows_b = cb.select(*parts(zero, zero, zero, F.col("_n")))
-    sums = (from_a.unionByName(from_b).unionByName(rows_a).unionByName(rows_b)
-            .agg(*[F.coalesce(F.sum(c), zero) for c in ("_pa", "_pb", "_ta", "_tb")])
-            .collect()[0])
-    matched = min(sums[0], sums[1])
-    return int(sums[2] + sums[3] - 2 * matched)
+    rows = a.count() + b.count()
+    numeric = [f.name for f in a.schema.fields if isinstance(f.dataType, NumericType)]
+    other = [c for c in a.columns if c not in numeric]
+
+    def side(df: DataFrame, name: str, near: bool) -> DataFrame:
+        counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(f"n_{name}"))
+        cells = [_cells(F.col(c).cast("double"), rel, len(numeric), near) for c in numeric]
+        combined = F.array(F.array().cast("array<bigint>"))
+        for options in cells:
+            combined = F.flatten(F.transform(combined, lambda done: F.transform(options, lambda c: F.array_append(done, c))))
+        return counted.select(
+            F.struct(F.xxhash64(F.lit(0), *df.columns), F.xxhash64(F.lit(1), *df.columns)).alias(name), f"n_{name}",
+            F.struct(*df.columns).alias(f"row_{name}"), F.explode(combined).alias("cells"),
+            F.xxhash64(F.lit(0), *other).alias("others"))
+
+    pairs = side(a, "a", False).join(side(b, "b", True), ["others", "cells"])
+    for c in a.columns:
+        x, y = F.col("row_a")[c], F.col("row_b")[c]
+        off = F.abs(x - y) if c in numeric else None
+        close = (off < math.inf) & (off <= rel * F.greatest(F.abs(x), F.abs(y))) if c in numeric else F.lit(False)
+        pairs = pairs.where(x.eqNullSafe(y) | F.coalesce(close, F.lit(False)))
+    return rows - 2 * largest_pairing(pairs)
 
 
 def compare_modes(a: DataFrame, b: DataFrame, rel: float = TOLERANCE) -> list[tuple[str, bool, int]]:
