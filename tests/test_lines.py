@@ -65,3 +65,24 @@ def test_prefix_sizes_beyond_input_take_everything(spark, data_dir):
     total = got.where("limit_rows = 1000000000").groupBy().sum("n").collect()[0][0]
     assert total == P.ingest_measurement_lines(spark, data_dir).count()
     assert_same_rows([], [])
+
+
+def test_prefix_reads_only_the_files_it_needs(spark, tmp_path):
+    # Made up: 40 files of 10 lines, of which every second one is valid.
+    lines = spark.range(400).selectExpr(
+        "concat('chunk_', lpad(id div 10, 4, '0'), '.txt') AS file_name", "id % 10 + 1 AS line_no",
+        "if(id % 2 = 0, concat('Oslo;', id), '# note') AS line", "timestamp_ntz'2026-03-01 00:00:00' AS file_time")
+    lines.write.parquet(f"{tmp_path}/measurement_lines.parquet")
+    first = P.first_n_readings(spark, str(tmp_path), 12)
+    assert [(r.pos, r.temp) for r in first.orderBy("pos").collect()] == [(k + 1, 2.0 * k) for k in range(12)]
+    plan = first._jdf.queryExecution().executedPlan().toString()
+    assert "LessThanOrEqual(file_name,chunk_0002.txt)" in plan.replace(" ", "")
+    assert P.first_n_readings(spark, str(tmp_path), 0).count() == 0
+    assert P.first_n_readings(spark, str(tmp_path), 199).count() == 199
+    assert P.first_n_readings(spark, str(tmp_path), 900).count() == 200
+
+
+def test_text_of_valid_lines_is_not_shuffled(spark, data_dir):
+    plan = L.valid_readings(P.measurement_lines(spark, data_dir))._jdf.queryExecution().optimizedPlan().toString()
+    aggregate = next(row for row in plan.splitlines() if "Aggregate" in row)
+    assert "line#" not in aggregate and "city" in aggregate

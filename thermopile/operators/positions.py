@@ -10,10 +10,43 @@ limit inside each task before anything is exchanged.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def leading_files(lines: DataFrame, readings_of: Callable[[DataFrame], DataFrame], limit: int,
+                  group: str = "file_name") -> DataFrame:
+    """The lines of the files that hold the first ``limit`` readings, by file name.
+
+    Counting the lines of each file reads only its name. The first files with
+    ``limit`` lines are parsed; while they hold too few readings, the next
+    ones are. The result filters by name, which Spark pushes into the scan, so
+    the other files are never parsed. ``readings_of`` turns lines into
+    readings with the column ``group``.
+    """
+    name = F.col(group)
+    ahead, missing, files = lines.where(name.isNotNull()), limit, 16
+    while missing > 0:
+        sizes = ahead.groupBy(group).count().orderBy(group).limit(files).collect()
+        reached, last = 0, None
+        for last, count in sizes:
+            reached += count
+            if reached >= missing:
+                break
+        if reached < missing and len(sizes) < files:
+            return lines
+        if reached >= missing:
+            missing -= readings_of(ahead.where(name <= last)).count()
+            if missing <= 0:
+                return lines.where(name <= last)
+            ahead = ahead.where(name > last)
+        else:
+            files *= 8
+    return lines.limit(0)
+
+
 def first_positions(df: DataFrame, limit: int, group: str = "file_name",
                     order: str = "line_no") -> DataFrame:
     """Rows whose 1-based position in (group, order) order is at most ``limit``.

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermopile.operators import summary
-from thermopile.operators.positions import first_positions
+from thermopile.operators.positions import first_positions, leading_files
 from thermopile.session import new_work_path
 from thermopile.sources import lines as L
 from thermopile.sources.tables import read_table
@@ -149,22 +149,15 @@ def chunk_file_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Copies are counted per (file, line) first, so the second aggregation per
     file sees one small row per line and a huge file does not overload a task.
-    Redelivered copies are identical rows, so the count is keyed on the whole
-    row: a hash aggregate, where keeping one text value per key would sort.
     """
-    raw = measurement_lines(spark, data_dir)
-    per_line = (raw.groupBy("file_name", "line_no", "line", "file_time")
-                .agg(F.count(F.lit(1)).alias("copies")))
-    fields = L.line_fields("line")
-    status = fields["status"]
-    valid = status == L.VALID
-    return (per_line.groupBy("file_name").agg(
+    status = F.col("status")
+    return (L.line_statuses(measurement_lines(spark, data_dir)).groupBy("file_name").agg(
         F.max("file_time").alias("file_time"),
         F.sum("copies").alias("rows"),
         F.count(F.lit(1)).alias("lines"),
         F.count(F.when(status == L.EMPTY, 1)).alias("empty"),
-        F.count(F.when(valid, 1)).alias("valid"),
-        F.count(F.when(valid & fields["temp"].isNull(), 1)).alias("null_temp"),
+        F.count(F.when(status == L.VALID, 1)).alias("valid"),
+        F.count(F.when(F.col("missing"), 1)).alias("null_temp"),
         F.count(F.when(status == L.MALFORMED, 1)).alias("malformed"))
         .select("file_name", "file_time", "rows", "lines",
                 (F.col("rows") - F.col("lines")).alias("duplicates"),
@@ -183,10 +176,14 @@ def lines_city_summary(spark: SparkSession, data_dir: str,
     return summary.city_summary(readings, with_counts=True)
 
 
+def _leading_readings(lines: DataFrame, n: int) -> DataFrame:
+    """The first ``n`` valid readings with their ``pos``; files that lie behind them are not parsed."""
+    return first_positions(L.valid_readings(leading_files(lines, L.valid_readings, n)), n)
+
+
 def first_n_readings(spark: SparkSession, data_dir: str, n: int = 1000) -> DataFrame:
     """The first ``n`` valid readings in (file_name, line_no) order, with 1-based ``pos``."""
-    readings = L.valid_readings(measurement_lines(spark, data_dir))
-    return first_positions(readings, n).select("pos", "file_name", "line_no", "city", "temp")
+    return _leading_readings(measurement_lines(spark, data_dir), n).select("pos", "file_name", "line_no", "city", "temp")
 
 
 def prefix_size_summaries(spark: SparkSession, data_dir: str,
@@ -199,8 +196,7 @@ def prefix_size_summaries(spark: SparkSession, data_dir: str,
     reading is aggregated once, whatever the number of sizes.
     """
     sizes = sorted(set(int(s) for s in sizes))
-    readings = L.valid_readings(measurement_lines(spark, data_dir))
-    placed = first_positions(readings, sizes[-1])
+    placed = _leading_readings(measurement_lines(spark, data_dir), sizes[-1])
     band = F.lit(sizes[-1])
     for s in reversed(sizes[:-1]):
         band = F.when(F.col("pos") <= s, F.lit(s)).otherwise(band)

@@ -52,31 +52,37 @@ def line_fields(line: str | Column = "line") -> dict[str, Column]:
     return {"status": status, "reason": reason, "city": city, "temp": temp}
 
 
-def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per (file_name, line_no).
+def _parsed_lines(lines: DataFrame) -> DataFrame:
+    """Every delivered line with its status and typed fields; only malformed ones keep their text."""
+    fields = line_fields("line")
+    when = lambda status, value: F.when(fields["status"] == status, value)
+    return lines.select(
+        "file_name", "line_no", "file_time", fields["status"].alias("status"), fields["reason"].alias("reason"),
+        when(VALID, fields["city"]).alias("city"), when(VALID, fields["temp"]).alias("temp"),
+        when(MALFORMED, F.col("line")).alias("line"))
+
+
+def classify_lines(lines: DataFrame) -> DataFrame:
+    """One row per (file_name, line_no) with status, reason and, for valid lines, city and temp.
 
-    Redelivered copies are identical rows, so removing duplicate rows keeps
-    one per (file_name, line_no). It runs as a hash aggregate keyed on the
-    whole row, with a partial aggregate in each scan task; keeping one text
-    value per key instead would need a sort-based aggregate.
+    Redelivered copies are identical rows. So lines are parsed where they are
+    read, and only typed values and the text of malformed lines (``line``, else
+    null) are shuffled to find the copies.
     """
-    return lines.select("file_name", "line_no", "line", "file_time").distinct()
+    return _parsed_lines(lines).distinct()
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
-    """Distinct lines with status, reason and, for valid lines, city and temp."""
-    fields = line_fields("line")
-    return distinct_lines(lines).select(
-        "file_name", "line_no", "line", "file_time",
-        fields["status"].alias("status"), fields["reason"].alias("reason"),
-        F.when(fields["status"] == VALID, fields["city"]).alias("city"),
-        F.when(fields["status"] == VALID, fields["temp"]).alias("temp"))
+def line_statuses(lines: DataFrame) -> DataFrame:
+    """Per (file_name, line_no): status, whether a valid line has no value, and the number of ``copies``."""
+    missing = (F.col("status") == VALID) & F.col("temp").isNull()
+    return (_parsed_lines(lines).withColumn("missing", missing)
+            .groupBy("file_name", "line_no", "file_time", "status", "missing").agg(F.count(F.lit(1)).alias("copies")))
 
 
 def valid_readings(lines: DataFrame) -> DataFrame:
     """Typed readings (file_name, line_no, city, temp) of the valid lines."""
-    return (classify_lines(lines).where(F.col("status") == VALID)
-            .select("file_name", "line_no", "city", "temp"))
+    valid = _parsed_lines(lines.withColumn("file_time", F.lit(None))).where(F.col("status") == VALID)
+    return valid.select("file_name", "line_no", "city", "temp").distinct()
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
