@@ -9,6 +9,8 @@ from collections import Counter
 import duckdb
 
 from tests.oracle import assert_same_rows
+from thermopile.operators import keyed_table
+from thermopile.operators.rebuild import current_build, rebuild_by_chunk
 from thermopile.operators.round_trip import compare_modes
 from thermopile.plans import storage as P
 from thermopile.plans.partials import upsert_partial_summaries
@@ -93,8 +95,8 @@ def test_temp_text_is_plain_decimal(spark):
 
 def test_append_chunks_restarts_without_duplicates(spark, data_dir, scratch_dir):
     path = os.path.join(scratch_dir, "rebuild-" + os.path.basename(data_dir))
-    os.makedirs(os.path.join(path, "data", "chunk=999999"), exist_ok=True)
-    with open(os.path.join(path, "data", "chunk=999999", "stale.txt"), "w") as f:
+    os.makedirs(os.path.join(path, "slot=a", "chunk=999999"), exist_ok=True)
+    with open(os.path.join(path, "slot=a", "chunk=999999", "stale.txt"), "w") as f:
         f.write("left over from an earlier dataset\n")
     P.append_chunks_idempotent(spark, data_dir, path=path, stop_after=2)
     P.append_chunks_idempotent(spark, data_dir, path=path, stop_after=1)
@@ -146,3 +148,46 @@ def test_odd_names_and_values_survive_chunk_files(spark, scratch_dir):
     text_files.write_chunk_files(spark.createDataFrame(rows, "city STRING, temp DOUBLE"), path, 10)
     got = {(r.city, r.temp) for r in text_files.read_chunk_files(spark, path).collect()}
     assert got == {("Paris", 2.0), ("Oslo", 1e21), ("Rome", 1.5e-7), ("Bern", -1e300)}
+
+
+def _data_files(path):
+    """Data files below ``path`` with when they were written."""
+    return {os.path.relpath(os.path.join(folder, name), path): os.stat(os.path.join(folder, name)).st_mtime_ns
+            for folder, _, names in os.walk(path) for name in names if name.endswith(".parquet")}
+
+
+def test_target_holds_one_build(spark, scratch_dir):
+    target = os.path.join(scratch_dir, "one-build")
+    made = lambda n: spark.range(n).selectExpr("id % 3 AS chunk", "'Oslo' AS city", "id * 0.5D AS temp")
+    schema = "chunk BIGINT, city STRING, temp DOUBLE"
+    for rows in (30, 50, 30, 0, 40):
+        rebuild_by_chunk(made(rows), target, "chunk", stop_after=1)
+        before = current_build(spark, target, schema)
+        assert before is None or before.count() != rows or rows == 0
+        rebuild_by_chunk(made(rows), target, "chunk")
+        assert current_build(spark, target, schema).select("temp").distinct().count() == rows
+        assert sum(spark.read.parquet(f"{target}/{name}").count() for name in _data_files(target)) == rows
+
+
+def test_batch_rewrites_only_the_parts_it_touches(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "parts")
+    rows = lambda first, last, version: spark.range(first, last).selectExpr("id AS k", f"{version} AS v")
+    keyed_table.apply_batch(spark, rows(0, 1000, 1), path, ["k"], "v")
+    before = _data_files(f"{path}/data")
+    assert keyed_table.apply_batch(spark, rows(7, 8, 2), path, ["k"], "v")
+    after = _data_files(f"{path}/data")
+    assert len(after) == len(before) == keyed_table.PARTS and len(set(after.items()) - set(before.items())) == 1
+    assert not keyed_table.apply_batch(spark, rows(7, 8, 2), path, ["k"], "v")
+    schema = rows(0, 1, 1).schema
+    assert {(r.k, r.v) for r in keyed_table.read_current(spark, path, schema).collect()} == {(k, 1 + (k == 7)) for k in range(1000)}
+
+
+def test_stopped_replacement_is_repeated(spark, scratch_dir, monkeypatch):
+    path = os.path.join(scratch_dir, "stopped")
+    rows = spark.range(100).selectExpr("id AS k", "1 AS v")
+    with monkeypatch.context() as patch:
+        patch.setattr(keyed_table, "_replace_parts", lambda *_: None)
+        keyed_table.apply_batch(spark, rows, path, ["k"], "v")
+    assert not os.path.exists(f"{path}/data")
+    assert keyed_table.read_current(spark, path, rows.schema).count() == 100
+    assert not keyed_table.apply_batch(spark, rows, path, ["k"], "v")

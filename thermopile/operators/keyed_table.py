@@ -1,12 +1,13 @@
 """A stored table that keeps the latest version of each key, updated in batches.
 
-Each applied batch writes a new snapshot of the table (the previous snapshot
-plus the batch, reduced to the latest version per key) and then a commit
-marker with the snapshot's number and a digest of the batch's rows. Readers
-take the last committed snapshot, so a partly written one is never read. A
-batch whose rows were applied before is skipped; one that has grown since is
-applied. So replaying a batch leaves the table unchanged, a stopped feed
-resumes where it stopped, and new rows always arrive.
+Rows are stored in parts by a hash of their key, and a batch rewrites only the
+parts that hold its keys. The new parts are first written beside the table;
+once they are complete, they replace the old ones, and a marker with a digest
+of the batch commits it. If a run stops in between, the next one repeats the
+replacement, so no row is lost. A batch whose rows were applied before is
+skipped; one that has grown since is applied. So replaying a batch leaves the
+table unchanged, a stopped feed resumes where it stopped, and new rows always
+arrive.
 """
 
 from __future__ import annotations
@@ -16,14 +17,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from thermopile.session import list_names, write_marker
 
-COMMITS = "_commits"
-
-
-def _snapshot_path(table_path: str, batch_id: int) -> str:
-    return f"{table_path}/snapshot={batch_id:012d}"
+DATA, PENDING, COMMITS = "data", "_pending", "_commits"
+READY = "_ready-"
+PART = "_part"
+PARTS = 32
 
 
 def content_digest(rows: DataFrame) -> str:
@@ -33,15 +34,26 @@ def content_digest(rows: DataFrame) -> str:
     return hashlib.md5(f"{count} {total} {other}".encode()).hexdigest()
 
 
-def _commits(spark: SparkSession, table_path: str) -> list[tuple[int, str]]:
-    names = (name.split("-") for name in list_names(spark, f"{table_path}/{COMMITS}") if not name.startswith("."))
-    return sorted((int(number), digest) for number, digest in names)
+def _commits(spark: SparkSession, table_path: str) -> set[str]:
+    return {name for name in list_names(spark, f"{table_path}/{COMMITS}") if not name.startswith(".")}
+
+
+def _read_parts(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    schema = StructType([*schema.fields]).add(PART, "integer")
+    if not list_names(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
-def last_committed(spark: SparkSession, table_path: str) -> int | None:
-    """The number of the table's current snapshot, or None if it has none."""
-    commits = _commits(spark, table_path)
-    return commits[-1][0] if commits else None
+def _replace_parts(spark: SparkSession, table_path: str, schema: StructType) -> None:
+    """Put the complete parts that wait beside the table in place of the old ones."""
+    pending = f"{table_path}/{PENDING}"
+    for name in list_names(spark, pending):
+        batch = name.removeprefix(READY)
+        if name.startswith(READY) and batch not in _commits(spark, table_path):
+            (_read_parts(spark, pending, schema).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(PART).parquet(f"{table_path}/{DATA}"))
+            write_marker(spark, f"{table_path}/{COMMITS}/{batch}")
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:
@@ -53,23 +65,24 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], version: str) -> DataFra
     return distinct.join(latest, cond, "left_semi")
 
 
-def read_current(spark: SparkSession, table_path: str, schema) -> DataFrame:
-    """The table as of its last committed batch (empty if nothing was committed)."""
-    committed = last_committed(spark, table_path)
-    if committed is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(_snapshot_path(table_path, committed))
+def read_current(spark: SparkSession, table_path: str, schema: StructType) -> DataFrame:
+    """The table as of its last complete batch (empty if there was none)."""
+    _replace_parts(spark, table_path, schema)
+    return _read_parts(spark, f"{table_path}/{DATA}", schema).drop(PART)
 
 
 def apply_batch(spark: SparkSession, batch: DataFrame, table_path: str, key: Sequence[str], version: str) -> bool:
     """Merge ``batch`` into the table; False if the same rows were applied before."""
+    schema = batch.schema
+    _replace_parts(spark, table_path, schema)
     digest = content_digest(batch)
-    commits = _commits(spark, table_path)
-    if digest in {known for _, known in commits}:
+    if digest in _commits(spark, table_path):
         return False
-    number = commits[-1][0] + 1 if commits else 0
-    previous = read_current(spark, table_path, batch.schema)
-    merged = latest_per_key(previous.unionByName(batch), key, version)
-    merged.write.mode("overwrite").parquet(_snapshot_path(table_path, number))
-    write_marker(spark, f"{table_path}/{COMMITS}/{number:012d}-{digest}")
+    batch = batch.withColumn(PART, F.pmod(F.xxhash64(*key), F.lit(PARTS)).cast("int"))
+    touched = [row[0] for row in batch.select(PART).distinct().collect()]
+    current = _read_parts(spark, f"{table_path}/{DATA}", schema).where(F.col(PART).isin(touched))
+    merged = latest_per_key(current.unionByName(batch), key, version)
+    merged.repartition(PART).write.mode("overwrite").partitionBy(PART).parquet(f"{table_path}/{PENDING}")
+    write_marker(spark, f"{table_path}/{PENDING}/{READY}{digest}")
+    _replace_parts(spark, table_path, schema)
     return True

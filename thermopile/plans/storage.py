@@ -3,16 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from thermopile.operators.keyed_table import content_digest
+from thermopile.operators.rebuild import current_build, rebuild_by_chunk
 from thermopile.operators.round_trip import compare_modes
-from thermopile.session import list_names, new_work_path, write_marker
+from thermopile.session import new_work_path
 from thermopile.sources import text_files
 from thermopile.sources.tables import SCHEMAS, read_table
 
-COMMITTED = "_committed_chunks"
-FILES_PER_CHUNK = 8
 READINGS_SCHEMA = "chunk BIGINT, city STRING, temp DOUBLE"
 
 
@@ -39,51 +36,18 @@ def write_measurement_chunks(spark: SparkSession, data_dir: str, chunk_size: int
     return text_files.read_chunk_files(spark, target)
 
 
-def _committed(spark: SparkSession, path: str) -> set[int]:
-    return {int(name) for name in list_names(spark, f"{path}/{COMMITTED}") if name.lstrip("-").isdigit()}
-
-
 def append_chunks_idempotent(spark: SparkSession, data_dir: str, path: str | None = None,
                              stop_after: int | None = None) -> DataFrame:
     """Rebuild a readings dataset chunk by chunk, safely restartable.
 
-    The target holds one build for each content of the input, in a folder
-    named after a digest of the rows. So a rerun over the same input resumes or
-    returns its build, and changed input starts a new one. The first chunk
-    replaces whatever the build holds; each later chunk is appended as its own
-    partition directory, with a dynamic partition overwrite, so redoing a chunk
-    after a crash adds no row twice. A marker per committed chunk lets a rerun
-    skip it. The readings are first staged once, partitioned by chunk, so each
-    append reads only its own chunk's files. ``stop_after`` stops after that
-    many chunks, as a crash would.
+    See :func:`thermopile.operators.rebuild.rebuild_by_chunk`. Returns what the
+    target holds: after a stop, that is still the build before.
     """
+    target = path or new_work_path(spark, "chunk_rebuild")
     readings = read_table(spark, data_dir, "observations").select("chunk", "city", "temp")
-    target = f"{path or new_work_path(spark, 'chunk_rebuild')}/build-{content_digest(readings)}"
-    staged_path = f"{target}/_staged"
-    committed = _committed(spark, target)
-    if "_SUCCESS" not in list_names(spark, staged_path):
-        part = F.pmod(F.xxhash64("city", "temp"), F.lit(FILES_PER_CHUNK))
-        readings.repartition("chunk", part).write.mode("overwrite").partitionBy("chunk").parquet(staged_path)
-    staged = spark.read.schema(READINGS_SCHEMA).parquet(staged_path)
-    chunks = [r[0] for r in staged.select("chunk").distinct().orderBy("chunk").collect()]
-    if not chunks:
-        return staged.select("chunk", "city", "temp")
-    data_path = f"{target}/data"
-    done = 0
-    for i, chunk in enumerate(chunks):
-        if stop_after is not None and done >= stop_after:
-            break
-        if chunk in committed:
-            continue
-        rows = staged.where(F.col("chunk") == chunk)
-        if i == 0:
-            rows.write.mode("overwrite").partitionBy("chunk").parquet(data_path)
-        else:
-            (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("chunk").parquet(data_path))
-        write_marker(spark, f"{target}/{COMMITTED}/{chunk}", str(chunk))
-        done += 1
-    return spark.read.schema(READINGS_SCHEMA).parquet(data_path).select("chunk", "city", "temp")
+    rebuild_by_chunk(readings, target, "chunk", stop_after)
+    current = current_build(spark, target, READINGS_SCHEMA)
+    return readings.limit(0) if current is None else current.select("chunk", "city", "temp")
 
 
 def bucketed_city_layout(spark: SparkSession, data_dir: str, buckets: int = 64,
