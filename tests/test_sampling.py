@@ -8,8 +8,10 @@ from collections import Counter
 
 import duckdb
 import numpy as np
+from pyspark.sql import functions as F
 
 from thermopile.operators import generate, sketches
+from thermopile.operators.ranges import look_up_before, number_rows
 from thermopile.plans import sampling as P
 from thermopile.plans.pages import clean_station_pages
 from thermopile.sources.tables import MONTHS, read_table
@@ -191,3 +193,19 @@ def test_simulation_covers_all_readings_and_stations(spark, data_dir):
         assert abs(r.n - share * n) <= 5 * math.sqrt(n * share * (1 - share)) + 1e-9
         spread = math.hypot(sd, np.std(years[r.city]))
         assert abs(r.avg - np.mean(years[r.city])) <= 5 * spread / math.sqrt(r.n) + 0.05
+
+
+def test_numbers_and_totals_over_ranges(spark):
+    rows = spark.range(0, 5000, 1, 7).selectExpr("(id * 7919) % 5000 AS k", "id % 5 AS amount")
+    found = number_rows(rows, [F.col("k").desc()], "amount").orderBy("position").collect()
+    assert [r.k for r in found] == list(range(4999, -1, -1)) and [r.position for r in found] == list(range(5000))
+    assert [r.before for r in found] == [sum(r.amount for r in found[:k]) for k in range(5000)]
+    assert number_rows(rows.limit(0), [F.col("k")], "amount").count() == 0
+
+
+def test_look_up_before_with_wide_gaps(spark):
+    marks = [0.0, 1.0, 2.0, 1e12]
+    places = [0.0, 0.5, 1.0, *(2.0 + k for k in range(3000)), 1e12, 2e12]
+    found = look_up_before(spark.createDataFrame([(m, (m,)) for m in marks], "at double, row struct<m: double>"),
+                           spark.createDataFrame([(p,) for p in places], "at double").repartition(5))
+    assert Counter(r.m for r in found.collect()) == Counter(max(m for m in marks if m <= p) for p in places)

@@ -191,3 +191,14 @@ def test_stopped_replacement_is_repeated(spark, scratch_dir, monkeypatch):
     assert not os.path.exists(f"{path}/data")
     assert keyed_table.read_current(spark, path, rows.schema).count() == 100
     assert not keyed_table.apply_batch(spark, rows, path, ["k"], "v")
+
+
+def test_files_of_buckets_do_not_grow_with_tasks(spark, scratch_dir):
+    data, path = os.path.join(scratch_dir, "wide"), os.path.join(scratch_dir, "wide-buckets")
+    # Made up: half of all readings are of one city.
+    (spark.range(0, 20_000, 1, 40).selectExpr("id AS chunk", "if(id % 2 = 0, 'hot', concat('c', id % 500)) AS city", "1.5D AS temp")
+     .write.parquet(f"{data}/observations.parquet"))
+    table = P.bucketed_city_layout(spark, data, buckets=8, path=path)
+    assert table.count() == table.select("chunk").distinct().count() == 20_000
+    sizes = [spark.read.parquet(f"{path}/{name}").count() for name in _data_files(path)]
+    assert len(sizes) <= 3 * 8 and max(sizes) < 20_000 / 3

@@ -7,22 +7,16 @@ the tasks that use them, and every random choice is a hash of the row id (see
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermopile.functions.draws import standard_normal, uniform
 from thermopile.operators.joins import broadcast_if_small
-
-# Width of the offset ranges used to look up resampled rows. Each range is
-# tiled by at most this many (plus one) distinct rows, which bounds the
-# lookup arrays.
-RESAMPLE_BUCKET = 1024
-
+from thermopile.operators.ranges import look_up_before, number_rows
 
 def indexed_dimension(dim: DataFrame, order: list[str]) -> DataFrame:
-    """A small dimension with a dense 0-based ``idx`` in a fixed total order."""
-    w = Window.orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    return dim.withColumn("idx", (F.row_number().over(w) - 1).cast("bigint"))
+    """A dimension with a dense 0-based ``idx`` in a fixed total order."""
+    return number_rows(dim, [F.col(c).asc_nulls_first() for c in order]).withColumnRenamed("position", "idx")
 
 
 def generate_from_dimension(spark: SparkSession, stations: DataFrame, n: int, sd: float,
@@ -58,39 +52,15 @@ def resample_rows(spark: SparkSession, df: DataFrame, n: int, seed: int,
     """Exactly ``n`` rows drawn uniformly with replacement from ``df``.
 
     Identical rows are interchangeable, so the table is reduced to distinct
-    rows with multiplicities. Those are given dense offsets (row counts per
-    first column, a running sum over them, and numbering within each value of
-    the first column), which tile [0, N). Draw ``i`` picks offset
-    ``floor(u_i * N)``; the distinct row whose range holds it is found in the
-    lookup array of that offset's fixed-width range, which holds at most
-    ``RESAMPLE_BUCKET + 1`` rows.
+    rows that know how often they occur. In a fixed order, their counts tile
+    [0, N). Draw ``i`` falls on ``u_i * N`` and takes the row whose tile holds
+    it; draws and tiles are merged in sorted ranges, so the work follows ``n``
+    and the number of distinct rows.
     """
-    lead = columns[0]
-    distinct = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_c"))
-    per_lead = distinct.groupBy(lead).agg(F.sum("_c").alias("_lead_rows"))
-    running = Window.orderBy(F.col(lead).asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
-    lead_start = per_lead.withColumn("_lead_start",
-                                     F.coalesce(F.sum("_lead_rows").over(running), F.lit(0)))
-    total = per_lead.agg(F.sum("_lead_rows")).collect()[0][0] or 0
+    distinct = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_count"))
+    tiles = number_rows(distinct, [F.col(c).asc_nulls_first() for c in columns], "_count")
+    total = tiles.agg(F.sum("_count")).first()[0] or 0
     if total == 0 or n <= 0:
         return df.limit(0).select(*columns)
-    within = (Window.partitionBy(lead).orderBy(*[F.col(c).asc_nulls_first() for c in columns[1:]])
-              .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = (distinct.join(lead_start.select(lead, "_lead_start"),
-                             distinct[lead].eqNullSafe(lead_start[lead]))
-               .drop(lead_start[lead])
-               .withColumn("_start", F.col("_lead_start")
-                           + F.coalesce(F.sum("_c").over(within), F.lit(0))))
-    bucket = F.lit(RESAMPLE_BUCKET)
-    spans = offsets.withColumn("_bucket", F.explode(F.sequence(
-        F.floor(F.col("_start") / bucket), F.floor((F.col("_start") + F.col("_c") - 1) / bucket))))
-    draws = spark.range(0, n, 1, partitions).select(
-        F.floor(uniform(seed, 1, F.col("id")) * F.lit(total)).cast("bigint").alias("_t"))
-    draws = draws.withColumn("_bucket", F.floor(F.col("_t") / bucket))
-    needed = spans.join(draws.select("_bucket").distinct(), "_bucket", "left_semi")
-    lookup = (needed.groupBy("_bucket")
-              .agg(F.array_sort(F.collect_list(F.struct("_start", *columns))).alias("_rows")))
-    chosen = F.element_at(F.filter("_rows", lambda r: r["_start"] <= F.col("_t")), -1)
-    return (draws.join(lookup, "_bucket")
-            .select(chosen.alias("_r"))
-            .select(*[F.col(f"_r.{c}").alias(c) for c in columns]))
+    draws = spark.range(0, n, 1, partitions).select((uniform(seed, 1, F.col("id")) * F.lit(total)).alias("at"))
+    return look_up_before(tiles.select(F.col("before").cast("double").alias("at"), F.struct(*columns).alias("row")), draws)

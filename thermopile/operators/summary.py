@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermopile.functions.values import nan_to_null
+from thermopile.operators.ranges import number_rows
 
 
 def _clean(value: str) -> Column:
@@ -122,13 +123,11 @@ def share_of_rows(df: DataFrame, keys: Sequence[str] = ("city",)) -> DataFrame:
 def sorted_summary(df: DataFrame, key: str = "city", value: str = "temp") -> DataFrame:
     """City summary with ``pos``, the 1-based position in byte order, null last.
 
-    The global ordering runs on the aggregate (one row per key), never on the
-    readings, so it stays small whatever the input size.
+    The order runs over the aggregate (one row per key), in sorted ranges of
+    keys, so no task has to hold all keys.
     """
-    summary = city_summary(df, (key,), value)
-    order = Window.orderBy(F.col(key).asc_nulls_last())
-    return summary.select(F.row_number().over(order).cast("bigint").alias("pos"), key,
-                          "high", "low", "avg")
+    summary = number_rows(city_summary(df, (key,), value), [F.col(key).asc_nulls_last()])
+    return summary.select((F.col("position") + 1).alias("pos"), key, "high", "low", "avg")
 
 
 def histogram(df: DataFrame, key: str = "city", value: str = "temp", width: float = 5.0) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from thermopile.operators.buckets import deal_to_buckets
 from thermopile.operators.rebuild import current_build, rebuild_by_chunk
 from thermopile.operators.round_trip import compare_modes
 from thermopile.session import new_work_path
@@ -59,6 +60,7 @@ def bucketed_city_layout(spark: SparkSession, data_dir: str, buckets: int = 64,
     """
     name = table or ("readings_by_city_" + new_work_path(spark, "x").rsplit("/", 1)[-1][:12])
     location = path or new_work_path(spark, "bucketed_city_layout")
-    (read_table(spark, data_dir, "observations").write.mode("overwrite")
+    dealt = deal_to_buckets(read_table(spark, data_dir, "observations"), "city", buckets)
+    (dealt.write.mode("overwrite")
      .bucketBy(buckets, "city").sortBy("city").option("path", location).saveAsTable(name))
     return spark.table(name).select("chunk", "city", "temp")
