@@ -133,7 +133,7 @@ def test_nested_tables_and_missing_end_tags(spark):
         (2, 1, 2, 1, 1, None, "in\nside")]
     maps = [r.cells for r in PG.rows_as_maps(PG.table_rows(pages)).where("table_no = 1").collect()]
     assert {"City": "Oslo", "Year": "5"} in maps
-    assert [r.n for r in pages.select(PG.count_tables(F.col("html")).alias("n")).collect()] == [3, 0, 0]
+    assert [r.n for r in pages.select(F.size(PG.read_tables("html")).alias("n")).collect()] == [3, 0, 0]
 
 
 def test_refreshing_again_changes_nothing(spark, data_dir, tmp_path):

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermopile.functions.values import UNICODE_MINUS
-from thermopile.sources.pages import table_rows
+from thermopile.sources.pages import read_tables, table_rows
 from thermopile.sources.tables import MONTHS, STATION_COLUMNS
 
 NUMERIC_COLUMNS = [*MONTHS, "Year"]
@@ -43,23 +43,47 @@ def _cell(name: str) -> Column:
     return F.when(position > 0, F.try_element_at(F.col("cells"), position.cast("int")))
 
 
+def _is_climate() -> Column:
+    return (F.array_contains("header", "Country") & F.array_contains("header", "City")
+            & F.array_contains("header", "Year"))
+
+
 def climate_rows(pages: DataFrame) -> DataFrame:
     """Data rows of climate tables, one raw text column per station column."""
-    rows = table_rows(pages)
-    is_climate = (F.array_contains("header", "Country") & F.array_contains("header", "City")
-                  & F.array_contains("header", "Year"))
-    return rows.where(is_climate).select(
+    return table_rows(pages).where(_is_climate()).select(
         "page_id", "table_no", "row_no", *[_cell(c).alias(c) for c in STATION_COLUMNS])
 
 
+def _numbers() -> Column:
+    """All numeric cells of a row as one array, so that the cleaning code exists once and not per column."""
+    return F.transform(F.array(*NUMERIC_COLUMNS), cell_number)
+
+
+def _is_complete(country: Column, city: Column, numbers: Column) -> Column:
+    return (country != "") & (city != "") & F.forall(numbers, lambda n: n.isNotNull())
+
+
 def clean_station_rows(climate: DataFrame) -> DataFrame:
     """Typed station rows; rows with any missing or empty value are dropped."""
-    typed = climate.select(
-        "page_id", "table_no", "row_no",
-        clean_cell(F.col("Country")).alias("Country"), clean_cell(F.col("City")).alias("City"),
-        *[cell_number(F.col(c)).alias(c) for c in NUMERIC_COLUMNS])
-    complete = (F.col("Country") != "") & (F.col("City") != "")
-    return typed.where(complete).dropna(how="any", subset=STATION_COLUMNS)
+    place = ["page_id", "table_no", "row_no"]
+    typed = climate.select(*place, clean_cell(F.col("Country")).alias("Country"), clean_cell(F.col("City")).alias("City"),
+                           _numbers().alias("_numbers"))
+    complete = typed.where(_is_complete(F.col("Country"), F.col("City"), F.col("_numbers")))
+    return complete.select(*place, "Country", "City", *[F.get("_numbers", F.lit(k)).alias(c) for k, c in enumerate(NUMERIC_COLUMNS)])
+
+
+def inventory(pages: DataFrame) -> DataFrame:
+    """Per page: tables, climate tables, their data rows and rows that survive cleaning; pages are parsed once."""
+    tables = pages.select("page_id", F.inline_outer(read_tables("html")))
+    rows = tables.select("page_id", "table_no", _is_climate().alias("climate"), "header",
+                         F.posexplode_outer("data_rows").alias("_at", "cells"))
+    texts = rows.select("page_id", "table_no", "climate", "_at", *[_cell(c).alias(c) for c in STATION_COLUMNS])
+    clean = _is_complete(clean_cell(F.col("Country")), clean_cell(F.col("City")), _numbers())
+    first = F.col("table_no").isNotNull() & (F.coalesce("_at", F.lit(0)) == 0)
+    data_row = F.col("climate") & F.col("_at").isNotNull()
+    return texts.groupBy("page_id").agg(
+        F.count_if(first).cast("int").alias("tables"), F.count_if(first & F.col("climate")).cast("int").alias("climate_tables"),
+        F.count_if(data_row).alias("data_rows"), F.count_if(data_row & clean).alias("clean_rows"))
 
 
 def cell_parse_failures(climate: DataFrame) -> DataFrame:

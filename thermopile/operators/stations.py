@@ -28,7 +28,7 @@ def with_city_key(df: DataFrame, name: str = "city", out: str = "city_key") -> D
     return df.withColumn(out, city_key(F.col(name)))
 
 
-def merged_stats(_unused=None) -> list:
+def merged_stats() -> list:
     """Aggregates that merge spelling summaries (sum-based mean)."""
     return [F.max("high").alias("high"), F.min("low").alias("low"),
             F.try_divide(F.sum("total"), F.sum("n_valid")).alias("avg"),

@@ -40,23 +40,7 @@ def page_cell_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_table_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per page: tables, climate tables, their data rows and rows that survive cleaning."""
-    pages = _pages(spark, data_dir)
-    tables = pages.select("page_id", PG.count_tables(F.col("html")).alias("tables"))
-    climate = SP.climate_rows(pages)
-    per_page_rows = climate.groupBy("page_id").agg(F.count(F.lit(1)).alias("data_rows"))
-    climate_tables = (PG.page_tables(pages)
-                      .where(F.array_contains("header", "Country") & F.array_contains("header", "City")
-                             & F.array_contains("header", "Year"))
-                      .groupBy("page_id").agg(F.count(F.lit(1)).cast("int").alias("climate_tables")))
-    clean = (SP.clean_station_rows(climate).groupBy("page_id")
-             .agg(F.count(F.lit(1)).alias("clean_rows")))
-    return (tables.join(climate_tables, "page_id", "left")
-            .join(per_page_rows, "page_id", "left")
-            .join(clean, "page_id", "left")
-            .select("page_id", "tables",
-                    F.coalesce("climate_tables", F.lit(0)).cast("int").alias("climate_tables"),
-                    F.coalesce("data_rows", F.lit(0)).cast("bigint").alias("data_rows"),
-                    F.coalesce("clean_rows", F.lit(0)).cast("bigint").alias("clean_rows")))
+    return SP.inventory(_pages(spark, data_dir))
 
 
 def latest_station_values(spark: SparkSession, data_dir: str) -> DataFrame:

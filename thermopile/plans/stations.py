@@ -161,7 +161,7 @@ def _keyed_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalized_city_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-city summary after folding spelling variants (case, whitespace, Unicode form)."""
     return (_keyed_spellings(spark, data_dir).groupBy("city_key")
-            .agg(*S.merged_stats(None)))
+            .agg(*S.merged_stats()))
 
 
 def city_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:

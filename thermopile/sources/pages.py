@@ -135,8 +135,3 @@ def rows_as_maps(rows: DataFrame) -> DataFrame:
     entries = F.transform(positions, lambda i: F.struct(
         F.try_element_at(header, i), F.try_element_at(F.col("cells"), i)))
     return rows.select("page_id", "table_no", "row_no", F.map_from_entries(entries).alias("cells"))
-
-
-def count_tables(html: Column) -> Column:
-    """Number of tables in a page."""
-    return F.size(read_tables(html))
