@@ -28,6 +28,8 @@ from thermopile.llm.words import Block, prefix_hashes, span_hashes, text_blocks
 
 PASSAGE_BYTES = 200
 ANCHOR_BYTES = 32
+# Anchors with equal hashes only share a shard, so fewer bits save space at no risk.
+ANCHOR_BITS = 48
 SHARD_BYTES = 1 << 19
 # Anchors with more bytes of stretches than this are crowded. The suffix array
 # of so much text takes some 100 MB.
@@ -70,7 +72,7 @@ def _stretches(block: Block, length: int) -> tuple[np.ndarray, ...]:
     end = np.append(start[1:], count) - 1 + length
     start, end = start[inside[start]], end[inside[start]]
     anchor = start + ((least[start] - start.astype(np.uint64)) & PLACE).astype(np.int64)
-    return (text[start], hashes[anchor].view(np.int64), span_hashes(sums, start, end).view(np.int64),
+    return (text[start], (hashes[anchor] >> np.uint64(64 - ANCHOR_BITS)).astype(np.int64), span_hashes(sums, start, end).view(np.int64),
             start - block.bounds[text[start]], end - block.bounds[text[start]])
 
 
@@ -246,6 +248,9 @@ def cut_repeated_passages(docs: DataFrame, length: int = PASSAGE_BYTES,
     places = stretches.join(runs, "content").withColumn("start", F.explode("starts"))
     places = places.groupBy("id", "digest").agg(F.collect_set(F.struct(
         (F.col("start") + F.col("run_start")).alias("a"), (F.col("start") + F.col("run_end")).alias("b"))).alias("runs"))
+    places = work.store(places)
+    work.drop(stretches)
+    work.drop(runs)
     return (keyed.join(places, ["id", "digest"], "left")
             .select("row.*", _without_runs(whole_characters)("row.text", "runs").alias("passages")))
 
