@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import collections
 import os
 import re
@@ -182,6 +183,17 @@ def test_phrase_fingerprints(spark):
     assert phrases.phrases(b"a a b a b") == {b"a", b"a b"}
 
 
+def test_fingerprints_of_text_without_spaces():
+    draw = np.random.default_rng(8)
+    text = "".join(map(chr, 0x4E00 + np.minimum(draw.zipf(1.3, 3000), 2000)))
+    sign = lambda t: base64.b64encode(phrases._smallest_hashes(t.encode())).decode()
+    for edited in ("a" + text, text[:1500] + "漢" + text[1500:], text[1:]):
+        assert phrases._likeness(sign(text), sign(edited)) > 0.8
+        full = [phrases.phrases(t.encode()) for t in (text, edited)]
+        assert abs(phrases._likeness(sign(text), sign(edited)) - len(full[0] & full[1]) / len(full[0] | full[1])) < 0.2
+    assert b"".join(phrases.pieces(text.encode())) == text.encode()
+
+
 def test_quality_scores_match_labels(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     docs = spark.read.parquet(f"{folder}/documents.parquet")

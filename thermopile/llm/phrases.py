@@ -12,7 +12,21 @@ from pyspark.sql.types import DoubleType, StringType
 
 MINIMA = 64
 # Words above 32 bytes, as in scripts without spaces, are parsed in pieces.
-LONG_WORD, PIECE = 32, 16
+LONG_WORD = 32
+# One in so many code points ends a piece.
+PIECE = 8
+
+
+def pieces(word: bytes) -> list[bytes]:
+    """A long word cut after code points that a hash of its last four bytes picks.
+
+    The cuts move with the text, so an edit changes only the pieces around it.
+    """
+    data = np.frombuffer(b"\0\0\0" + word, np.uint8).astype(np.uint32)
+    last_four = data[3:] | data[2:-1] << 8 | data[1:-2] << 16 | data[:-3] << 24
+    picked = (last_four * np.uint32(0x9E3779B1) >> np.uint32(16)) % PIECE == 0
+    ends = np.flatnonzero(picked[:-1] & (data[4:] & 0xC0 != 0x80)) + 1
+    return [word[a:b] for a, b in zip([0, *ends], [*ends, len(word)])]
 
 
 def phrases(text: bytes) -> set[bytes]:
@@ -24,7 +38,7 @@ def phrases(text: bytes) -> set[bytes]:
     seen: set[bytes] = set()
     phrase = b""
     for word in text.split():
-        for part in [word] if len(word) <= LONG_WORD else [word[k:k + PIECE] for k in range(0, len(word), PIECE)]:
+        for part in [word] if len(word) <= LONG_WORD else pieces(word):
             phrase += part
             if phrase in seen:
                 phrase += b" "
