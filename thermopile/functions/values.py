@@ -35,8 +35,7 @@ def is_decimal_text(c: str | Column) -> Column:
 def parse_decimal(c: str | Column) -> Column:
     """Parse a decimal number, accepting '+', '-' and U+2212; null otherwise."""
     c = col_of(c)
-    normalized = F.regexp_replace(F.translate(c, UNICODE_MINUS, "-"), r"^\+", "")
-    return F.when(is_decimal_text(c), normalized.try_cast("double"))
+    return F.when(is_decimal_text(c), F.translate(c, UNICODE_MINUS, "-").try_cast("double"))
 
 
 # Characters removed from both ends of a text field.

@@ -53,13 +53,28 @@ def line_fields(line: str | Column = "line") -> dict[str, Column]:
 
 
 def _parsed_lines(lines: DataFrame) -> DataFrame:
-    """Every delivered line with its status and typed fields; only malformed ones keep their text."""
-    fields = line_fields("line")
-    when = lambda status, value: F.when(fields["status"] == status, value)
-    return lines.select(
-        "file_name", "line_no", "file_time", fields["status"].alias("status"), fields["reason"].alias("reason"),
-        when(VALID, fields["city"]).alias("city"), when(VALID, fields["temp"]).alias("temp"),
-        when(MALFORMED, F.col("line")).alias("line"))
+    """Every delivered line with its status and typed fields; only malformed ones keep their text.
+
+    The number is read in a step of its own, which Spark then evaluates once
+    for all columns that depend on it.
+    """
+    line = F.col("line")
+    texts = lines.select(
+        "file_name", "line_no", "file_time", "line", (strip_spaces(line) == "").alias("blank"),
+        (_separators(line) != 1).alias("odd"), strip_spaces(F.substring_index(line, ";", 1)).alias("city"),
+        strip_spaces(F.substring_index(line, ";", -1)).alias("value"))
+    read = texts.withColumn("missing", F.col("value").isin("", "NA")).withColumn("number", parse_decimal("value"))
+    reason = (F.when(F.col("odd"), "field_count")
+              .when((F.col("city") == "") | F.col("city").contains('"'), "bad_city")
+              .when(~F.col("missing") & F.col("number").isNull(), "bad_temp"))
+    judged = read.withColumn("reason", F.when(~F.col("blank"), reason))
+    malformed = F.col("reason").isNotNull()
+    valid = ~F.col("blank") & ~malformed
+    return judged.select(
+        "file_name", "line_no", "file_time",
+        F.when(F.col("blank"), EMPTY).when(malformed, MALFORMED).otherwise(VALID).alias("status"), "reason",
+        F.when(valid, F.col("city")).alias("city"), F.when(valid, F.col("number")).alias("temp"),
+        F.when(malformed, line).alias("line"))
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
