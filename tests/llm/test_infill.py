@@ -48,7 +48,7 @@ def test_no_rows(spark):
 def test_cuts_between_words():
     text = "  one twö\n三 four " * 300
     index = CutIndex(np.frombuffer(text.encode(), np.uint8), "words")
-    starts = [0, *(m.start() for m in re.finditer(r"\S+", text))][:1] + [m.start() for m in re.finditer(r"\S+", text)][1:]
+    starts = [0] + [word.start() for word in re.finditer(r"\S+", text)][1:]
     assert index.units == len(starts)
     for unit, start in enumerate([*starts, len(text)]):
         assert index.find(unit) == (len(text[:start].encode()), start)
