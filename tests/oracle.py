@@ -44,29 +44,29 @@ def _norm(v):
     return (7, str(v))
 
 
-def _close(a, b, rel: float) -> bool:
+def _close(a, b, rel: float, near: float) -> bool:
     if a[0] != b[0]:
         return False
     if a[0] == 2:
         x, y = a[1], b[1]
-        return x == y or abs(x - y) <= rel * max(abs(x), abs(y), 1e-300)
+        return x == y or abs(x - y) <= max(near, rel * max(abs(x), abs(y), 1e-300))
     if a[0] in (5,):
-        return len(a[1]) == len(b[1]) and all(_close(p, q, rel) for p, q in zip(a[1], b[1]))
+        return len(a[1]) == len(b[1]) and all(_close(p, q, rel, near) for p, q in zip(a[1], b[1]))
     return a == b
 
 
 def assert_same_rows(spark_rows: list[tuple], expected_rows: list[tuple], rel: float = 1e-9,
-                     key_len: int | None = None) -> None:
-    """Multiset equality with relative tolerance on floats."""
+                     key_len: int | None = None, near: float = 0.0) -> None:
+    """Multiset equality with relative tolerance on floats, or for values around zero an absolute one."""
     got = sorted(tuple(_norm(v) for v in r) for r in spark_rows)
     exp = sorted(tuple(_norm(v) for v in r) for r in expected_rows)
     assert len(got) == len(exp), f"row count {len(got)} != {len(exp)}"
     for g, e in zip(got, exp):
-        assert all(_close(a, b, rel) for a, b in zip(g, e)), f"row differs:\n got {g}\n exp {e}"
+        assert all(_close(a, b, rel, near) for a, b in zip(g, e)), f"row differs:\n got {g}\n exp {e}"
 
 
-def check_against_sql(df, sql: str, data_dir: str, rel: float = 1e-9) -> None:
+def check_against_sql(df, sql: str, data_dir: str, rel: float = 1e-9, near: float = 0.0) -> None:
     cols, expected = duckdb_rows(sql, data_dir)
     assert df.columns == cols, f"columns {df.columns} != {cols}"
     rows = [tuple(r) for r in df.collect()]
-    assert_same_rows(rows, expected, rel)
+    assert_same_rows(rows, expected, rel, near=near)

@@ -22,6 +22,12 @@ def nan_to_null(c: str | Column) -> Column:
     return F.nanvl(c, F.lit(None).cast("double"))
 
 
+def finite_or_null(c: str | Column) -> Column:
+    """NaN and infinite values become null."""
+    c = col_of(c)
+    return F.when(F.abs(c) < float("inf"), c)
+
+
 def month_of(c: str | Column) -> Column:
     """The first day of the month of a time without zone, whatever the session's time zone."""
     return F.trunc(col_of(c).cast("date"), "month")

@@ -10,7 +10,7 @@ among the fifteen station columns are dropped; text is not case-folded.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermopile.functions.values import UNICODE_MINUS
@@ -94,6 +94,26 @@ def cell_parse_failures(climate: DataFrame) -> DataFrame:
     return exploded.where(cell_number(F.col("raw")).isNull())
 
 
+def value_history(rows: DataFrame) -> DataFrame:
+    """Versions of the values of each (Country, City) with the period in which each was current.
+
+    Of the rows fetched at one time, the one with the largest page_id counts,
+    then the smallest table_no and row_no. Fetches that follow each other with
+    equal values form one version; values that return later form a new one.
+    """
+    station = ["Country", "City"]
+    rank = F.struct(F.col("page_id"), -F.col("table_no"), -F.col("row_no"))
+    fetches = rows.groupBy(*station, "fetched_at").agg(F.max_by(F.struct(*NUMERIC_COLUMNS), rank).alias("shown"))
+    in_time = Window.partitionBy(*station).orderBy("fetched_at")
+    changed = ~F.col("shown").eqNullSafe(F.lag("shown").over(in_time))
+    versions = (fetches.withColumn("changed", changed.cast("int"))
+                .withColumn("version", F.sum("changed").over(in_time).cast("int"))
+                .groupBy(*station, "version")
+                .agg(F.first("shown").alias("shown"), F.min("fetched_at").alias("valid_from"), F.count("*").alias("fetches")))
+    valid_to = F.lead("valid_from").over(Window.partitionBy(*station).orderBy("version"))
+    return versions.select(*station, "version", "shown.*", "valid_from", valid_to.alias("valid_to"), "fetches")
+
+
 def refresh_stations(stations: DataFrame, latest: DataFrame) -> DataFrame:
     """Stations with the newest published values and a ``status`` that says what changed.
 

@@ -116,3 +116,30 @@ def monthly_departures(readings: DataFrame, stations: DataFrame) -> DataFrame:
     return (observed.join(station_keys(stations), "city_key")
             .select("month", "Country", "City", normal.alias("normal"), "observed",
                     (F.col("observed") - normal).alias("departure"), "n_valid"))
+
+
+# Names that one row of a lookup block holds.
+BLOCK_NAMES = 512
+
+
+def nearest_names(unknown: DataFrame, known: DataFrame) -> DataFrame:
+    """Each row of ``unknown`` with the name in ``known`` at the smallest edit distance.
+
+    Both have ``city_key``, in ``known`` without repeats. Every unknown name is
+    compared with every known one, block by block, and keeps only the best of
+    a block. Adds ``suggestion`` (on a tie the first in byte order), its
+    ``distance`` in code points and the number of ``candidates`` at it.
+    """
+    blocks = max(1, -(-known.count() // BLOCK_NAMES))
+    lookup = (known.groupBy(F.pmod(F.xxhash64("city_key"), F.lit(blocks)).cast("int").alias("_block"))
+              .agg(F.collect_list("city_key").alias("_names")))
+    asked = unknown.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    distances = F.transform("_names", lambda name: F.struct(F.levenshtein("city_key", name).alias("distance"), name.alias("name")))
+    compared = asked.join(lookup, "_block", "left").withColumn("_all", distances).withColumn("_best", F.array_min("_all"))
+    ties = F.size(F.filter("_all", lambda x: x["distance"] == F.col("_best.distance")))
+    per_distance = (compared.select(*unknown.columns, "_best", F.when(F.col("_best").isNull(), 0).otherwise(ties).alias("_ties"))
+                    .groupBy(*unknown.columns, "_best.distance").agg(F.min("_best.name").alias("name"), F.sum("_ties").alias("ties")))
+    best = F.min_by(F.struct("name", "distance", "ties"), F.coalesce("distance", F.lit(2**31 - 1)))
+    return per_distance.groupBy(*unknown.columns).agg(best.alias("_best")).select(
+        *unknown.columns, F.col("_best.name").alias("suggestion"), F.col("_best.distance").alias("distance"),
+        F.col("_best.ties").alias("candidates"))

@@ -43,6 +43,12 @@ def page_table_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return SP.inventory(_pages(spark, data_dir))
 
 
+def _fetched_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean station rows with the time at which their page was fetched."""
+    pages = _pages(spark, data_dir)
+    return SP.clean_station_rows(SP.climate_rows(pages)).join(pages.select("page_id", "fetched_at"), "page_id")
+
+
 def latest_station_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """One station row per exact (Country, City), taken from the most recently fetched page.
 
@@ -50,18 +56,25 @@ def latest_station_values(spark: SparkSession, data_dir: str) -> DataFrame:
     choice is one ``max_by`` aggregate, so it is reduced inside each task
     before the shuffle.
     """
-    pages = _pages(spark, data_dir)
-    clean = SP.clean_station_rows(SP.climate_rows(pages))
-    fetched = pages.select("page_id", "fetched_at")
     rank = F.struct(F.col("fetched_at"), F.col("page_id"), -F.col("table_no"), -F.col("row_no"))
     values = [c for c in STATION_COLUMNS if c not in ("Country", "City")]
-    chosen = (clean.join(fetched, "page_id")
-              .groupBy("Country", "City")
+    chosen = (_fetched_rows(spark, data_dir).groupBy("Country", "City")
               .agg(F.max_by(F.struct(*values, "page_id"), rank).alias("_v")))
     return chosen.select("Country", "City", *[F.col(f"_v.{c}").alias(c) for c in values],
                          F.col("_v.page_id").alias("page_id"))
 
 
+def station_value_history(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """Every version of each station's published values and the period in which it was current.
+
+    The history is stored as a table at ``output_path``.
+    """
+    history = SP.value_history(_fetched_rows(spark, data_dir))
+    path = output_path or new_work_path(spark, "station_value_history")
+    history.write.parquet(path)
+    return spark.read.schema(history.schema).parquet(path)
+
+
 def load_or_build_station_table(spark: SparkSession, data_dir: str,
                                 path: str | None = None) -> DataFrame:
     """The stored station table at ``path``, or build it from the pages and store it.

@@ -18,7 +18,7 @@ from thermopile.operators.joins import broadcast_if_small, stage
 from thermopile.sources.tables import MONTHS, read_table
 
 
-def _key_sql(c: str) -> str:
+def key_sql(c: str) -> str:
     # DuckDB's lower() uses the simple case mapping; the full default mapping
     # lower-cases U+0130 (capital I with dot) to 'i' followed by U+0307.
     trimmed = rf"regexp_replace({c}, '^\s+|\s+$', '', 'g')"
@@ -27,7 +27,7 @@ def _key_sql(c: str) -> str:
 
 
 _OBS_KEYED = f"""
-SELECT chunk, city, {_key_sql('city')} AS city_key,
+SELECT chunk, city, {key_sql('city')} AS city_key,
        CASE WHEN isnan(temp) THEN NULL ELSE temp END AS temp
 FROM observations
 """
@@ -48,27 +48,27 @@ SELECT city, city_key, n, count(*) OVER (PARTITION BY city_key) AS spellings FRO
 UNMATCHED_OBSERVATION_CITIES_SQL = f"""
 WITH s AS (SELECT city, any_value(city_key) AS city_key, count(*) AS n
            FROM ({_OBS_KEYED}) GROUP BY city),
-st AS (SELECT DISTINCT {_key_sql('City')} AS k FROM station_climate)
+st AS (SELECT DISTINCT {key_sql('City')} AS k FROM station_climate)
 SELECT city, n FROM s
 WHERE city_key IS NULL OR city_key NOT IN (SELECT k FROM st WHERE k IS NOT NULL)
 """
 
 STATIONS_WITHOUT_READINGS_SQL = f"""
 SELECT Country, City, Year FROM station_climate
-WHERE {_key_sql('City')} IS NULL OR {_key_sql('City')} NOT IN (
+WHERE {key_sql('City')} IS NULL OR {key_sql('City')} NOT IN (
   SELECT DISTINCT city_key FROM ({_OBS_KEYED}) WHERE city_key IS NOT NULL)
 """
 
 OBSERVED_VS_STATION_NORMAL_SQL = f"""
 WITH g AS (SELECT city_key, avg(temp) AS avg, count(temp) AS n_valid
            FROM ({_OBS_KEYED}) GROUP BY city_key),
-st AS (SELECT Country, City, Year, {_key_sql('City')} AS k FROM station_climate)
+st AS (SELECT Country, City, Year, {key_sql('City')} AS k FROM station_climate)
 SELECT g.city_key, st.Country, st.City, st.Year, g.avg AS obs_avg, g.avg - st.Year AS diff, g.n_valid
 FROM g JOIN st ON g.city_key = st.k
 """
 
 _COUNTRY_OF_KEY = f"""
-SELECT {_key_sql('City')} AS k, min(Country) AS Country FROM station_climate
+SELECT {key_sql('City')} AS k, min(Country) AS Country FROM station_climate
 GROUP BY 1 HAVING count(DISTINCT Country) = 1 AND k IS NOT NULL
 """
 
@@ -89,7 +89,7 @@ GROUP BY ROLLUP (sc.Country, o.city_key)
 """
 
 TEMPERATURE_ANOMALY_FLAGS_SQL = f"""
-WITH sy AS (SELECT {_key_sql('City')} AS k, min(Year) AS Year FROM station_climate
+WITH sy AS (SELECT {key_sql('City')} AS k, min(Year) AS Year FROM station_climate
             GROUP BY 1 HAVING count(DISTINCT Year) = 1 AND k IS NOT NULL)
 SELECT o.chunk, o.city, o.temp, sy.Year, (o.temp - sy.Year) / 10.0 AS z
 FROM ({_OBS_KEYED}) o JOIN sy ON o.city_key = sy.k
@@ -135,10 +135,10 @@ WHERE {" AND ".join(f"{m} IS NOT NULL" for m in MONTHS)}
 
 MONTHLY_DEPARTURE_FROM_NORMAL_SQL = f"""
 WITH r AS (
-  SELECT CAST(date_trunc('month', read_at) AS DATE) AS month, {_key_sql('city')} AS k, temp
+  SELECT CAST(date_trunc('month', read_at) AS DATE) AS month, {key_sql('city')} AS k, temp
   FROM timed_readings WHERE temp IS NOT NULL AND NOT isnan(temp)),
 o AS (SELECT month, k, avg(temp) AS observed, count(*) AS n_valid FROM r WHERE k IS NOT NULL GROUP BY month, k),
-s AS (SELECT *, {_key_sql('City')} AS k, [{", ".join(MONTHS)}] AS normals FROM station_climate)
+s AS (SELECT *, {key_sql('City')} AS k, [{", ".join(MONTHS)}] AS normals FROM station_climate)
 SELECT month, Country, City, normals[month(month)] AS normal, observed,
        observed - normals[month(month)] AS departure, n_valid
 FROM o JOIN s USING (k)
@@ -270,3 +270,12 @@ def station_year_consistency(spark: SparkSession, data_dir: str, tolerance: floa
 def monthly_departure_from_normal(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each station's months lay from the published normals, to find unusual ones."""
     return S.monthly_departures(read_table(spark, data_dir, "timed_readings"), _stations(spark, data_dir))
+
+
+def suggested_station_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each city name in the readings that no station carries, the station with the most similar name."""
+    keys = S.station_keys(_stations(spark, data_dir)).where(F.col("city_key").isNotNull()).select("city_key").distinct()
+    stations = stage(spark, keys, "station_keys")
+    spellings = _keyed_spellings(spark, data_dir).where(F.col("city_key").isNotNull())
+    unknown = spellings.groupBy("city_key").agg(F.sum("n").alias("n")).join(stations, "city_key", "left_anti")
+    return S.nearest_names(unknown, stations)
