@@ -216,12 +216,13 @@ def cut_repeated_passages(docs: DataFrame, length: int = PASSAGE_BYTES,
     the input, so no copy of a repeated passage stays. Adds one struct column
     ``passages`` with ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs)
     and ``kept``, the other bytes joined: binary, or with ``whole_characters``
-    a string without the characters of which a part was cut. Rows without or with a repeated
-    ``doc_id`` are documents of their own.
+    a string without the characters of which a part was cut. A column ``passages``
+    of ``docs`` gives way to it. Rows without or with a repeated ``doc_id`` are
+    documents of their own.
     """
     work = Workspace(docs.sparkSession, "repeated_passages")
     keyed = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("id"),
-                        F.xxhash64("text").alias("digest"), F.struct(*docs.columns).alias("row"))
+                        F.xxhash64("text").alias("digest"), F.struct(*(name for name in docs.columns if name != "passages")).alias("row"))
     texts = keyed.select("id", "digest", F.col("row.text").alias("text"))
     found = work.store(texts.where("text is not null").mapInArrow(
         _find_stretches(length), "id long, digest long, anchor long, content long, size long, starts array<long>"))
