@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from thermopile.llm.components import connected_components
 from thermopile.llm.work import Workspace
-from thermopile.llm.words import LOWER, Block, find_words, mix, prefix_hashes, span_hashes, text_blocks
+from thermopile.llm.words import LOWER, Block, find_words, mix, text_blocks, word_hashes
 
 # 32 bands of 4 minima: two sets with a similarity of 0.8 share no band with
 # probability (1 - 0.8^4)^32 = 5e-8.
@@ -34,7 +34,7 @@ def _shingle_sets(block: Block, n: int) -> list[np.ndarray]:
     """
     data = LOWER[block.data]
     words = find_words(block)
-    hashes = span_hashes(prefix_hashes(data), words.starts, words.ends)
+    hashes = word_hashes(data, words.starts, words.ends)
     cuts = np.searchsorted(words.text, np.arange(len(block) + 1))
     factor = np.uint64(0x9E3779B97F4A7C15)
     count = max(len(hashes) - n + 1, 0)

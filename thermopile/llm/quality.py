@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from thermopile.llm.words import (Block, find_words, mix, prefix_hashes, repeated, span_hashes,
-                                  text_blocks, window_hashes)
+from thermopile.llm.words import Block, find_words, mix, number_spans, repeated, text_blocks, window_hashes
 
 # Largest share of a text's word characters that may lie in word runs of this
 # length found twice or more in the text. Both occurrences count, so the
@@ -35,8 +34,7 @@ def _covered(first: np.ndarray, n: int, count: int) -> np.ndarray:
 def _measure(block: Block) -> dict[str, np.ndarray]:
     size, data, bounds = len(block), block.data, block.bounds
     words = find_words(block)
-    sums = prefix_hashes(data)
-    hashes = span_hashes(sums, words.starts, words.ends)
+    hashes = mix(number_spans(data, words.starts, words.ends)[0].astype(np.uint64) + np.uint64(1))
     leading = np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80)))
     chars = leading[words.ends] - leading[words.starts]
     per_text = lambda weights: np.bincount(words.text, weights, size).astype(np.int64)
@@ -58,7 +56,8 @@ def _measure(block: Block) -> dict[str, np.ndarray]:
     filled = np.searchsorted(words.starts, ends) > before
     starts, ends = starts[filled], ends[filled]
     text = np.searchsorted(bounds, starts, "right") - 1
-    keys = span_hashes(sums, starts, ends) ^ salt[text]
+    line, distinct = number_spans(data, starts, ends)
+    keys = text * len(distinct) + line
     _, firsts = np.unique(keys, return_index=True)
     later = np.ones(len(keys), bool)
     later[firsts] = False

@@ -6,6 +6,7 @@ so memory follows the block size and the longest single text.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -79,11 +80,37 @@ def prefix_hashes(data: np.ndarray) -> np.ndarray:
 
 
 def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the bytes of each span; equal bytes have equal hashes."""
+    """A 64-bit hash of the bytes of each span; equal bytes have equal hashes.
+
+    For spans of up to some 500 bytes: it is easy to build longer ones that
+    differ and still have the same hash.
+    """
     _, inverse = powers(len(sums))
     return mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
 
 
+def number_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """The number of each span, alike for exactly the same bytes, and the distinct spans in that order.
+
+    Spans are in order and don't overlap.
+    """
+    if not len(starts):
+        return np.zeros(0, np.int64), pa.array([], pa.large_binary())
+    bounds = np.append(np.column_stack((starts, ends)).ravel(), ends[-1]).astype(np.int64)
+    # Every other part is a span, the rest lies between them.
+    parts = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1,
+                                  [None, pa.py_buffer(bounds), pa.py_buffer(np.ascontiguousarray(data))])
+    found = parts.take(pa.array(np.arange(0, 2 * len(starts), 2))).dictionary_encode()
+    return found.indices.to_numpy().astype(np.int64), found.dictionary
+
+
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each word, the same in every block, whatever the length of the word."""
+    numbers, distinct = number_spans(data, starts, ends)
+    digests = b"".join(hashlib.blake2b(word, digest_size=8).digest() for word in distinct.to_pylist())
+    return np.frombuffer(digests, "<u8")[numbers]
+
+
 @dataclass
 class Words:
     """The words of a block in order: byte spans and the text each belongs to."""
