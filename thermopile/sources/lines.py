@@ -52,7 +52,7 @@ def line_fields(line: str | Column = "line") -> dict[str, Column]:
     return {"status": status, "reason": reason, "city": city, "temp": temp}
 
 
-def _parsed_lines(lines: DataFrame) -> DataFrame:
+def parsed_lines(lines: DataFrame) -> DataFrame:
     """Every delivered line with its status and typed fields; only malformed ones keep their text.
 
     The number is read in a step of its own, which Spark then evaluates once
@@ -84,19 +84,19 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     read, and only typed values and the text of malformed lines (``line``, else
     null) are shuffled to find the copies.
     """
-    return _parsed_lines(lines).distinct()
+    return parsed_lines(lines).distinct()
 
 
 def line_statuses(lines: DataFrame) -> DataFrame:
     """Per (file_name, line_no): status, whether a valid line has no value, and the number of ``copies``."""
     missing = (F.col("status") == VALID) & F.col("temp").isNull()
-    return (_parsed_lines(lines).withColumn("missing", missing)
+    return (parsed_lines(lines).withColumn("missing", missing)
             .groupBy("file_name", "line_no", "file_time", "status", "missing").agg(F.count(F.lit(1)).alias("copies")))
 
 
 def valid_readings(lines: DataFrame) -> DataFrame:
     """Typed readings (file_name, line_no, city, temp) of the valid lines."""
-    valid = _parsed_lines(lines.withColumn("file_time", F.lit(None))).where(F.col("status") == VALID)
+    valid = parsed_lines(lines.withColumn("file_time", F.lit(None))).where(F.col("status") == VALID)
     return valid.select("file_name", "line_no", "city", "temp").distinct()
 
 

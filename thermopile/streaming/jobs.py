@@ -1,7 +1,7 @@
 """Streaming jobs over arriving chunk-file lines and arriving partial summaries.
 
 Each job is started with a checkpoint folder that keeps the source progress
-and the operator state (seen lines, running aggregates, current partials). A
+and the operator state (seen lines, current partials). A
 stopped job restarted with the same checkpoint resumes where it stopped:
 nothing is lost and nothing is counted twice. Results are written through
 :mod:`thermopile.streaming.update_log`.
@@ -16,9 +16,10 @@ from pyspark.sql.streaming import StreamingQuery
 from thermopile.operators.partials import merge_partials
 from thermopile.sources import lines as L
 from thermopile.sources.tables import SCHEMAS
-from thermopile.streaming.update_log import batch_writer, read_latest
+from thermopile.streaming.seen_lines import drop_seen_lines
+from thermopile.streaming.update_log import Merge, batch_writer, read_merged
 
-CITY_SUMMARY_SCHEMA = "city STRING, high DOUBLE, low DOUBLE, avg DOUBLE, n BIGINT, n_valid BIGINT"
+CITY_TOTALS_SCHEMA = "city STRING, high DOUBLE, low DOUBLE, total DOUBLE, n BIGINT, n_valid BIGINT"
 CURRENT_PARTIAL_SCHEMA = ("chunk BIGINT, city STRING, high DOUBLE, low DOUBLE, avg DOUBLE, "
                           "n BIGINT, n_valid BIGINT, computed_at TIMESTAMP_NTZ")
 # date_trunc would return a time with zone, shifted by the session's zone.
@@ -27,11 +28,11 @@ HOUR_OF_ARRIVAL = ("file_time - make_dt_interval(0, 0, extract(MINUTE FROM file_
 HOURLY_SCHEMA = "window_start TIMESTAMP_NTZ, file_name STRING, valid BIGINT, malformed BIGINT"
 
 
-def _start(frame: DataFrame, checkpoint_dir: str, output_dir: str, available_now: bool,
-           name: str | None) -> StreamingQuery:
-    writer = (frame.writeStream.outputMode("update")
+def _start(frame: DataFrame, checkpoint_dir: str, output_dir: str, merge: Merge, schema: str, mode: str,
+           available_now: bool, name: str | None) -> StreamingQuery:
+    writer = (frame.writeStream.outputMode(mode)
               .option("checkpointLocation", checkpoint_dir)
-              .foreachBatch(batch_writer(output_dir)))
+              .foreachBatch(batch_writer(output_dir, merge, schema)))
     if name:
         writer = writer.queryName(name)
     if available_now:
@@ -46,25 +47,33 @@ def line_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1)
             .parquet(source_dir))
 
 
+def _merge_totals(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("city").agg(
+        F.max("high").alias("high"), F.min("low").alias("low"), F.sum("total").alias("total"),
+        F.sum("n").alias("n"), F.sum("n_valid").alias("n_valid"))
+
+
 def start_lines_city_summary(spark: SparkSession, source_dir: str, checkpoint_dir: str,
                              output_dir: str, available_now: bool = True,
                              name: str | None = None, files_per_batch: int = 1) -> StreamingQuery:
     """Maintain the per-city summary of arriving lines; redelivered lines count once."""
-    fields = L.line_fields("line")
-    readings = (line_stream(spark, source_dir, files_per_batch)
-                .dropDuplicates(["file_name", "line_no"])
-                .select(fields["status"].alias("status"), fields["city"].alias("city"),
-                        fields["temp"].alias("temp"))
-                .where(F.col("status") == L.VALID))
-    summary = readings.groupBy("city").agg(
-        F.max("temp").alias("high"), F.min("temp").alias("low"), F.avg("temp").alias("avg"),
-        F.count(F.lit(1)).alias("n"), F.count("temp").alias("n_valid"))
-    return _start(summary, checkpoint_dir, output_dir, available_now, name)
+    lines = L.parsed_lines(line_stream(spark, source_dir, files_per_batch)).where(F.col("status") == L.VALID)
+    temp = F.col("temp")
+    readings = drop_seen_lines(lines.select("file_name", "line_no", "city", "temp")).select(
+        "city", temp.alias("high"), temp.alias("low"), temp.alias("total"), F.lit(1).alias("n"),
+        temp.isNotNull().cast("int").alias("n_valid"))
+    return _start(readings, checkpoint_dir, output_dir, _merge_totals, CITY_TOTALS_SCHEMA, "append", available_now, name)
 
 
 def read_lines_city_summary(spark: SparkSession, output_dir: str) -> DataFrame:
     """The current per-city summary written by :func:`start_lines_city_summary`."""
-    return read_latest(spark, output_dir, ["city"], CITY_SUMMARY_SCHEMA)
+    return read_merged(spark, output_dir, _merge_totals, CITY_TOTALS_SCHEMA).select(
+        "city", "high", "low", F.try_divide("total", "n_valid").alias("avg"), "n", "n_valid")
+
+
+def _merge_counts(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("window_start", "file_name").agg(
+        F.sum("valid").alias("valid"), F.sum("malformed").alias("malformed"))
 
 
 def start_hourly_reading_counts(spark: SparkSession, source_dir: str, checkpoint_dir: str,
@@ -72,28 +81,32 @@ def start_hourly_reading_counts(spark: SparkSession, source_dir: str, checkpoint
                                 name: str | None = None, files_per_batch: int = 1) -> StreamingQuery:
     """Count valid and malformed lines per file and arrival hour as files stream in.
 
-    Late files are not dropped: there is no watermark, so the counts of every
-    hour stay open and the final result covers every line.
+    Late files are not dropped: the counts of every hour stay open, and the
+    final result covers every line.
     """
-    fields = L.line_fields("line")
-    lines = (line_stream(spark, source_dir, files_per_batch)
-             .dropDuplicates(["file_name", "line_no"])
-             .select(F.expr(HOUR_OF_ARRIVAL).alias("window_start"), "file_name",
-                     fields["status"].alias("status")))
-    counts = lines.groupBy("window_start", "file_name").agg(
-        F.count(F.when(F.col("status") == L.VALID, 1)).alias("valid"),
-        F.count(F.when(F.col("status") == L.MALFORMED, 1)).alias("malformed"))
-    return _start(counts, checkpoint_dir, output_dir, available_now, name)
+    lines = L.parsed_lines(line_stream(spark, source_dir, files_per_batch)).select(
+        "file_name", "line_no", F.expr(HOUR_OF_ARRIVAL).alias("window_start"),
+        (F.col("status") == L.VALID).cast("int").alias("valid"),
+        (F.col("status") == L.MALFORMED).cast("int").alias("malformed"))
+    return _start(drop_seen_lines(lines).drop("line_no"), checkpoint_dir, output_dir, _merge_counts, HOURLY_SCHEMA,
+                  "append", available_now, name)
 
 
 def read_hourly_reading_counts(spark: SparkSession, output_dir: str) -> DataFrame:
     """Per arrival hour: distinct files, valid and malformed lines."""
-    per_file = read_latest(spark, output_dir, ["window_start", "file_name"], HOURLY_SCHEMA)
+    per_file = read_merged(spark, output_dir, _merge_counts, HOURLY_SCHEMA)
     return per_file.groupBy("window_start").agg(
         F.count_distinct("file_name").alias("files"),
         F.sum("valid").alias("valid"), F.sum("malformed").alias("malformed"))
 
 
+def _latest_partials(rows: DataFrame) -> DataFrame:
+    """The partial with the latest ``computed_at`` for each chunk and city."""
+    values = ["high", "low", "avg", "n", "n_valid", "computed_at"]
+    return (rows.groupBy("chunk", "city").agg(F.max_by(F.struct(*values), "computed_at").alias("_v"))
+            .select("chunk", "city", *[F.col(f"_v.{c}").alias(c) for c in values]))
+
+
 def start_merge_partials(spark: SparkSession, source_dir: str, checkpoint_dir: str,
                          output_dir: str, available_now: bool = True,
                          name: str | None = None, files_per_batch: int = 1) -> StreamingQuery:
@@ -105,14 +118,10 @@ def start_merge_partials(spark: SparkSession, source_dir: str, checkpoint_dir: s
     """
     partials = (spark.readStream.schema(SCHEMAS["partial_summaries"])
                 .option("maxFilesPerTrigger", files_per_batch).parquet(source_dir))
-    values = ["high", "low", "avg", "n", "n_valid", "computed_at"]
-    current = (partials.groupBy("chunk", "city")
-               .agg(F.max_by(F.struct(*values), "computed_at").alias("_v"))
-               .select("chunk", "city", *[F.col(f"_v.{c}").alias(c) for c in values]))
-    return _start(current, checkpoint_dir, output_dir, available_now, name)
+    return _start(_latest_partials(partials), checkpoint_dir, output_dir, _latest_partials, CURRENT_PARTIAL_SCHEMA,
+                  "update", available_now, name)
 
 
 def read_merged_partials(spark: SparkSession, output_dir: str) -> DataFrame:
     """The per-city merge of the current partials kept by :func:`start_merge_partials`."""
-    current = read_latest(spark, output_dir, ["chunk", "city"], CURRENT_PARTIAL_SCHEMA)
-    return merge_partials(current)
+    return merge_partials(read_merged(spark, output_dir, _latest_partials, CURRENT_PARTIAL_SCHEMA))
