@@ -18,6 +18,7 @@ CASES = [
     (P.timing_with_family, P.TIMING_WITH_FAMILY_SQL),
     (P.size_crossover_point, P.SIZE_CROSSOVER_POINT_SQL),
     (P.full_size_method_ranking, P.FULL_SIZE_METHOD_RANKING_SQL),
+    (P.timing_drift, P.TIMING_DRIFT_SQL),
 ]
 
 

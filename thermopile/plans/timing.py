@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from thermopile.operators import timing as T
+from thermopile.operators.earlier_medians import medians_of_earlier_days
 from thermopile.sources.tables import read_table
 
 _RUNS = "SELECT DISTINCT ON (run_id) * FROM timing_log"
@@ -95,6 +96,17 @@ SELECT m.rows, CAST(row_number() OVER (PARTITION BY m.rows ORDER BY seconds, enc
 FROM m LEFT JOIN method_groups g ON m.method = g.method
 """
 
+TIMING_DRIFT_SQL = f"""
+WITH r AS (SELECT expr, rows, time, CAST(recorded_at AS DATE) AS day FROM ({_RUNS}) WHERE time IS NOT NULL),
+d AS (SELECT expr, rows, day, count(*) AS runs, median(time) / 1e9 AS seconds FROM r GROUP BY expr, rows, day),
+e AS (SELECT d.expr, d.rows, d.day, count(r.time) AS earlier_runs, median(r.time) / 1e9 AS earlier_seconds
+      FROM d LEFT JOIN r ON r.expr = d.expr AND r.rows = d.rows AND r.day < d.day
+      GROUP BY d.expr, d.rows, d.day)
+SELECT d.expr, d.rows, d.day, runs, seconds, earlier_runs, earlier_seconds,
+       CASE WHEN earlier_seconds <> 0 THEN seconds / earlier_seconds END AS ratio
+FROM d JOIN e ON d.expr = e.expr AND d.rows = e.rows AND d.day = e.day
+"""
+
 
 def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.distinct_runs(read_table(spark, data_dir, "timing_log"))
@@ -167,3 +179,15 @@ def full_size_method_ranking(spark: SparkSession, data_dir: str, digits: int = 2
             .withColumn("pos", F.row_number().over(order))
             .join(read_table(spark, data_dir, "method_groups"), "method", "left")
             .select("rows", "pos", "method", F.initcap("method").alias("label"), "family", "seconds", "runs"))
+
+
+def timing_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's median seconds per expression and size against all its earlier runs, to notice slow changes."""
+    keys = ["expr", "rows", "day"]
+    runs = (_runs(spark, data_dir).where(F.col("time").isNotNull())
+            .select("expr", "rows", F.to_date("recorded_at").alias("day"), "time"))
+    earlier = medians_of_earlier_days(runs, ["expr", "rows"], "day", "time")
+    before = F.col("earlier_median") / F.lit(1e9)
+    return (T.median_per(runs, keys).join(earlier, keys)
+            .select(*keys, "runs", "seconds", F.col("earlier_n").alias("earlier_runs"), before.alias("earlier_seconds"),
+                    F.when(before != 0, F.col("seconds") / before).alias("ratio")))
