@@ -16,6 +16,7 @@ CASES = [
     (P.first_n_readings, P.FIRST_N_READINGS_SQL),
     (P.prefix_size_summaries, P.PREFIX_SIZE_SUMMARIES_SQL),
     (P.inferred_chunk_file_types, P.INFERRED_CHUNK_FILE_TYPES_SQL),
+    (P.repeated_chunk_files, P.REPEATED_CHUNK_FILES_SQL),
 ]
 
 

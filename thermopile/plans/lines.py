@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from thermopile.operators import summary
 from thermopile.operators.positions import first_positions, leading_files
+from thermopile.operators.repeated_files import most_similar_files
 from thermopile.session import new_work_path
 from thermopile.sources import lines as L
 from thermopile.sources.tables import read_table
@@ -114,6 +115,18 @@ SELECT file_name, CAST(field_no AS INTEGER) AS field_no,
 FROM counts
 """
 
+REPEATED_CHUNK_FILES_SQL = """
+WITH l AS (SELECT DISTINCT file_name, line_no, line FROM measurement_lines),
+sizes AS (SELECT file_name, count(*) AS lines FROM l GROUP BY file_name),
+pairs AS (SELECT a.file_name, b.file_name AS other_file, count(*) AS shared
+          FROM l a JOIN l b ON a.line_no = b.line_no AND a.line = b.line AND a.file_name <> b.file_name
+          GROUP BY a.file_name, b.file_name),
+best AS (SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY shared DESC, encode(other_file)) AS place
+         FROM pairs)
+SELECT s.file_name, lines, other_file, coalesce(shared, 0) AS shared, coalesce(shared, 0) / lines AS share
+FROM sizes s LEFT JOIN best b ON s.file_name = b.file_name AND place = 1
+"""
+
 
 def measurement_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "measurement_lines")
@@ -217,3 +230,8 @@ def prefix_size_summaries(spark: SparkSession, data_dir: str,
 def inferred_chunk_file_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that each field of each chunk file could be read as, and what stands in the way."""
     return L.infer_field_types(measurement_lines(spark, data_dir))
+
+
+def repeated_chunk_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each chunk file, the other file most like it, to find files delivered again under another name."""
+    return most_similar_files(measurement_lines(spark, data_dir))
