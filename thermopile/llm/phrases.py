@@ -58,7 +58,7 @@ def _smallest_hashes(text: bytes) -> bytes:
 @F.arrow_udf(StringType())
 def fingerprint(text: pa.Array) -> pa.Array:
     """The smallest 64 phrase hashes of each text, in base64; null counts as empty."""
-    return pa.array([base64.b64encode(_smallest_hashes((t or "").encode())).decode() for t in text.to_pylist()],
+    return pa.array([base64.b64encode(_smallest_hashes((t.as_py() or "").encode())).decode() for t in text],
                     pa.string())
 
 
