@@ -42,3 +42,23 @@ def test_crowded_anchors_are_not_gathered_in_one_task(spark, monkeypatch):
             if times[text[i:i + length]] > 1:
                 cut[i:i + length] = True
         assert bytes(found[doc_id].kept) == bytes(np.frombuffer(text.encode(), np.uint8)[~cut])
+
+
+def test_texts_move_once_for_all_stretches(spark, monkeypatch):
+    draw = np.random.default_rng(5)
+    letters = lambda n: "".join(draw.choice(list("abcdefgh "), n))
+    common, rare = letters(300), letters(300)
+    # Texts made up for this test: 60 share one passage, of which 2 also share another.
+    texts = [letters(150) + common + letters(150) + (rare if k < 2 else "") for k in range(60)]
+    plans, store = [], passages.Workspace.store
+
+    def noted(work, df):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return store(work, df)
+
+    monkeypatch.setattr(passages, "CROWDED_BYTES", 5000)
+    monkeypatch.setattr(passages.Workspace, "store", noted)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.passages.n_removed >= 600 for r in passages.cut_repeated_passages(docs).where("doc_id < 2").collect()} == {True}
+    assert any("passage" in plan for plan in plans)
+    assert sum("Join" in plan and "xxhash64(text" in plan for plan in plans) == 1
