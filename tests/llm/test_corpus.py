@@ -6,6 +6,7 @@ import base64
 import collections
 import os
 import re
+import time
 
 import numpy as np
 import pytest
@@ -150,6 +151,18 @@ def test_control_tokens_in_other_case_are_plain_text(spark):
         assert np.frombuffer(r.ids, "<u2").tolist() == ids
 
 
+def test_known_words_are_freed_after_use(monkeypatch):
+    monkeypatch.setattr(packing, "KEPT_SECONDS", 0.5)
+    with packing._shared_encoder(TOKENIZER) as first:
+        first([b"some words"])
+    with packing._shared_encoder(TOKENIZER) as second:
+        assert second is first
+        time.sleep(1)
+        assert packing._encoder.cache_info().currsize == 1
+    packing._release.join(20)
+    assert packing._encoder.cache_info().currsize == 0
+
+
 def test_packing_plan_fills_sequences():
     draw = np.random.default_rng(3)
     lengths = np.clip(draw.lognormal(6.3, 1.1, 20_000).astype(int), 1, 4096)
