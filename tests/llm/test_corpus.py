@@ -122,6 +122,33 @@ def test_source_mix(docs, no_docs):
     assert mixing.training_order(no_docs).count() == 0
 
 
+def test_training_order_takes_each_of_equal_documents_as_the_mix_says(spark):
+    rows = [(k % 3 or None, f"word{k % 4} " * 9, "en" if k % 2 else "de", "ab"[k % 2]) for k in range(60)]
+    rows += [(None, None, "en", "a"), (None, "a", "en", None), (7, "", "en", "b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").repartition(3)
+    sized = docs.withColumn("size", mixing.word_count("text"))
+    wanted = collections.Counter()
+    for r in mixing.mix_sources(sized).collect():
+        wanted[r.doc_id, r.source] += r.copies
+    got = collections.Counter(tuple(r) for r in mixing.training_order(docs).collect())
+    found = collections.Counter()
+    for row, n in got.items():
+        assert n <= 2 * rows.count(row)
+        found[row[0], row[3]] += n
+    assert found == +wanted
+
+
+def test_training_order_stores_no_texts(spark):
+    draw = np.random.default_rng(4)
+    rows = [(k, draw.bytes(2000).hex(), "web") for k in range(1000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    stored = lambda: sum(os.path.getsize(os.path.join(folder, name)) for folder, _, names in os.walk(
+        spark.sparkContext.getCheckpointDir().removeprefix("file:")) for name in names)
+    before = stored()
+    assert mixing.training_order(docs).count() == 1500
+    assert 0 < stored() - before < 500_000
+
+
 def test_packed_sequences(docs, no_docs):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(TOKENIZER)
