@@ -178,6 +178,42 @@ def test_control_tokens_in_other_case_are_plain_text(spark):
         assert np.frombuffer(r.ids, "<u2").tolist() == ids
 
 
+def test_words_have_the_ids_of_the_whole_tokenizer():
+    from tokenizers import Tokenizer
+    tokenizer = Tokenizer.from_file(TOKENIZER)
+    # Made up: scripts, signs and spaces that a tokenizer may treat in its own way.
+    words = ["don't", "DOGS'.", "'tis", "x'll!", "a.b,c", "(word)", "snake_case", "555-9979", "m\u00b2", "\u2167.", "\u00c9t\u00e9,",
+             "e\u0301te\u0301", "\u1112\u1161\u11ab", "\ud55c\uae00", "\u039f\u0394\u039f\u03a3", "\u0130stanbul", "Stra\u00dfe", "\u1e9e",
+             "\u201cquote\u201d.", "\u2026.", "a\u00a0b", "a\u0085b", "a\x1cb", "\x00", "\u4f60\u597d\uff0cx", "\uf900", "\ufb01n", "\u0928\u092e\u0938\u094d\u0924\u0947",
+             "\U0001f600!", "\U00010400a", "\u212a", "\u01c5", "\u2122", "<|endoftext|>", "x<|startoftext|>y", "<|EndOfText|>"]
+    words += [a + b for a in words for b in words]
+    texts = [*words, " ".join(words[:40]), "", " ", "\n x\t\r\x0b\x0cy "]
+    encode = packing._encoder.__wrapped__(TOKENIZER)
+    for text, ids in zip(texts, encode([text.encode() for text in texts]), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
+def test_plain_words_are_not_normalized_one_by_one(monkeypatch):
+    import tokenizers
+    whole = []
+
+    class Watched:
+        def __init__(self, tokenizer):
+            self.tokenizer = tokenizer
+
+        def __getattr__(self, name):
+            if name.startswith("encode"):
+                whole.append(name)
+            return getattr(self.tokenizer, name)
+
+    load = tokenizers.Tokenizer.from_file
+    monkeypatch.setattr(tokenizers, "Tokenizer", type("Tokenizer", (), {"from_file": lambda path: Watched(load(path))}))
+    encode = packing._encoder.__wrapped__(TOKENIZER)
+    text = "Plain words, (even) \u00e9t\u00e9 and 12.5% of them."
+    assert np.frombuffer(encode([text.encode()])[0], "<u4").tolist() == load(TOKENIZER).encode(text, add_special_tokens=False).ids
+    assert not whole
+
+
 def test_known_words_are_freed_after_use(monkeypatch):
     monkeypatch.setattr(packing, "KEPT_SECONDS", 0.5)
     with packing._shared_encoder(TOKENIZER) as first:
